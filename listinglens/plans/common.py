@@ -60,3 +60,8 @@ def top_k_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hydrated_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.hydrate_hits(top_k_hits(spark, data_dir), index(spark, data_dir))
+
+
+def picked_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pick of hit_selections resolved to its top-k hit."""
+    return search.select_hits(selections(spark, data_dir), hydrated_hits(spark, data_dir))
