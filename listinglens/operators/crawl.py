@@ -183,21 +183,33 @@ def assemble_listings(fields: DataFrame, base_url: str) -> tuple[DataFrame, Data
     return accepted, rejected
 
 
-def crawl(crawled_pages: DataFrame, base_url: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Whole crawl from the fetch log: ``(listings, rejects, fanout)``.
+def parse_pages(crawled_pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Parse every page once: ``(fetches, seeds, items, fields)``.
+
+    ``fetches`` and ``seeds`` are the latest fetch per URL without the
+    body; ``items`` and ``fields`` hold the parsed index lists and detail
+    fields.  Writing these four small tables before shaping keeps the
+    HTML parse to one pass however many outputs the crawl produces.
+    """
+    latest = latest_fetches(crawled_pages)
+    seeds = seed_pages(latest)
+    return (latest.select("url", "kind", "ok"), seeds.select("page_no", "url", "ok"),
+            index_items(seeds), extract_detail_fields(latest))
+
+
+def crawl(fetches: DataFrame, seeds: DataFrame, items: DataFrame, fields: DataFrame,
+          base_url: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Whole crawl from parsed pages: ``(listings, rejects, fanout)``.
 
     ``listings`` has one row per accepted link occurrence (``page_no,
     link_pos, url`` and the six listing fields); ``rejects`` one row per
     failure with its stage; ``fanout`` per seed page the numbers of items,
     links, listings and rejects.
     """
-    latest = latest_fetches(crawled_pages)
-    seeds = seed_pages(latest)
-    items = index_items(seeds)
     links, link_rejects = extract_links(items, base_url)
-    listings, extract_rejects = assemble_listings(extract_detail_fields(latest), base_url)
+    listings, extract_rejects = assemble_listings(fields, base_url)
 
-    pages = latest.select("url", "ok")
+    pages = fetches.select("url", "ok")
     linked = links.join(pages, "url", "left")
     fetch_rejects = linked.where(~F.coalesce(F.col("ok"), F.lit(False))).select(
         F.lit("detail_fetch").alias("stage"), "page_no", "link_pos", F.col("url").alias("source"),

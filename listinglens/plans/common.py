@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import images, index as index_ops, messages, search
 from ..schemas import DEFAULT_DIMENSION
-from ..session import materialise, read_table
+from ..session import materialise, read_table, run_folder
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +47,25 @@ def build_index(spark: SparkSession, data_dir: str, dim: int = DEFAULT_DIMENSION
                                    pictures(spark, data_dir), dim)
 
 
+_INDEXES: dict[tuple, str] = {}
+
+# Name of the encoder whose outputs the index combines.
+ENCODER_NAME = "multilingual-clip-vit-b32"
+
+
 def index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vector index of the feed in ``data_dir``, written once per application."""
-    return materialise(spark, ("index", data_dir), lambda: build_index(spark, data_dir))
+    """The vector index of the feed in ``data_dir``, rebuilt once per application.
+
+    The index is written through :func:`rebuild_index` (a new version,
+    its spec, then the pointer switch) into a folder under the work root.
+    """
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _INDEXES:
+        path = run_folder(spark, "index")
+        index_ops.rebuild_index(spark, build_index(spark, data_dir), path,
+                                index_ops.index_spec(ENCODER_NAME, DEFAULT_DIMENSION))
+        _INDEXES[key] = path
+    return index_ops.current_index(spark, _INDEXES[key])
 
 
 def top_k_hits(spark: SparkSession, data_dir: str) -> DataFrame:
