@@ -10,7 +10,7 @@ functions.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 from pyspark.sql.functions import pandas_udf
 
 from ..functions import html
@@ -29,9 +29,11 @@ ATTRIBUTE_SEPARATOR = ":\u00a0"
 # Index pages are numbered: ``.../next-page-<N>.html``.
 SEED_URL_PATTERN = r"next-page-(\d+)\.html$"
 
-INDEX_ITEMS_SCHEMA = "has_list boolean, hrefs array<string>"
-DETAIL_SCHEMA = ("title string, price string, id string, srcs array<string>, "
-                 "attr_texts array<string>, desc_texts array<string>")
+_TEXTS = T.ArrayType(T.StringType())
+INDEX_ITEMS_SCHEMA = T.StructType([T.StructField("has_list", T.BooleanType()), T.StructField("hrefs", _TEXTS)])
+DETAIL_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("title", "price", "id")]
+    + [T.StructField(c, _TEXTS) for c in ("srcs", "attr_texts", "desc_texts")])
 
 
 def latest_fetches(crawled_pages: DataFrame) -> DataFrame:
