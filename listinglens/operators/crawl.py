@@ -59,23 +59,25 @@ def seed_pages(latest: DataFrame) -> DataFrame:
         page_no.cast("int").alias("page_no"), "url", "ok", "content")
 
 
+def _index_row(root) -> tuple:
+    """``(has_list, hrefs)`` of an index page: one entry per item, null without a link."""
+    ul = root.find("ul", token=LINK_LIST_CLASS)
+    if ul is None:
+        return (False, [])
+    hrefs = []
+    for li in ul.find_all("li"):
+        a = li.find("a")
+        hrefs.append(a.attrs.get("href") if a is not None else None)
+    return (True, hrefs)
+
+
 @pandas_udf(INDEX_ITEMS_SCHEMA)
 def _index_items(bodies: pd.Series) -> pd.DataFrame:
-    has_list, hrefs = [], []
+    rows = []
     for body in bodies:
         text = html.decode_body(body)
-        ul = html.parse(text).find("ul", token=LINK_LIST_CLASS) if text is not None else None
-        if ul is None:
-            has_list.append(False)
-            hrefs.append([])
-            continue
-        items = []
-        for li in ul.find_all("li"):
-            a = li.find("a")
-            items.append(a.attrs.get("href") if a is not None else None)
-        has_list.append(True)
-        hrefs.append(items)
-    return pd.DataFrame({"has_list": has_list, "hrefs": hrefs})
+        rows.append(_index_row(html.parse(text)) if text is not None else (False, []))
+    return pd.DataFrame(rows, columns=["has_list", "hrefs"])
 
 
 def index_items(seeds: DataFrame) -> DataFrame:
@@ -106,31 +108,32 @@ def extract_links(items: DataFrame, base_url: str) -> tuple[DataFrame, DataFrame
     return links, rejects
 
 
+def _detail_row(root) -> tuple:
+    """The six raw fields of a detail page; null where the element is missing."""
+    h1 = root.find("h1")
+    price_box = root.find("div", token=PRICE_BOX_CLASS)
+    id_box = root.find("div", token=ID_BOX_CLASS)
+    price = price_box.find("span") if price_box is not None else None
+    ident = id_box.find("span") if id_box is not None else None
+    gallery = root.find("div", exact_class=GALLERY_CLASS)
+    attributes = root.find("ul", token=ATTRIBUTE_LIST_CLASS)
+    description = root.find("div", token=DESCRIPTION_BOX_CLASS)
+    return (
+        h1.text() if h1 is not None else None,
+        price.text() if price is not None else None,
+        ident.text() if ident is not None else None,
+        [img.attrs.get("src") for img in gallery.find_all("img")] if gallery is not None else None,
+        [li.text() for li in attributes.find_all("li")] if attributes is not None else None,
+        [div.text() for div in description.find_all("div")] if description is not None else None,
+    )
+
+
 @pandas_udf(DETAIL_SCHEMA)
 def _detail_fields(bodies: pd.Series) -> pd.DataFrame:
     rows = []
     for body in bodies:
         text = html.decode_body(body)
-        if text is None:
-            rows.append((None,) * 6)
-            continue
-        root = html.parse(text)
-        h1 = root.find("h1")
-        price_box = root.find("div", token=PRICE_BOX_CLASS)
-        id_box = root.find("div", token=ID_BOX_CLASS)
-        price = price_box.find("span") if price_box is not None else None
-        ident = id_box.find("span") if id_box is not None else None
-        gallery = root.find("div", exact_class=GALLERY_CLASS)
-        attributes = root.find("ul", token=ATTRIBUTE_LIST_CLASS)
-        description = root.find("div", token=DESCRIPTION_BOX_CLASS)
-        rows.append((
-            h1.text() if h1 is not None else None,
-            price.text() if price is not None else None,
-            ident.text() if ident is not None else None,
-            [img.attrs.get("src") for img in gallery.find_all("img")] if gallery is not None else None,
-            [li.text() for li in attributes.find_all("li")] if attributes is not None else None,
-            [div.text() for div in description.find_all("div")] if description is not None else None,
-        ))
+        rows.append(_detail_row(html.parse(text)) if text is not None else (None,) * 6)
     return pd.DataFrame(rows, columns=["title", "price", "id", "srcs", "attr_texts", "desc_texts"])
 
 
@@ -185,58 +188,127 @@ def assemble_listings(fields: DataFrame, base_url: str) -> tuple[DataFrame, Data
     return accepted, rejected
 
 
-def parse_pages(crawled_pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Parse every page once: ``(fetches, seeds, items, fields)``.
+PAGE_SCHEMA = T.StructType(list(INDEX_ITEMS_SCHEMA.fields) + list(DETAIL_SCHEMA.fields))
+
 
-    ``fetches`` and ``seeds`` are the latest fetch per URL without the
-    body; ``items`` and ``fields`` hold the parsed index lists and detail
-    fields.  Writing these four small tables before shaping keeps the
-    HTML parse to one pass however many outputs the crawl produces.
+def _parse_one(kind: str, body) -> tuple:
+    text = html.decode_body(body)
+    if text is None:
+        return (None, None) + (None,) * 6
+    root = html.parse(text)
+    if kind == "index":
+        return _index_row(root) + (None,) * 6
+    return (None, None) + _detail_row(root)
+
+
+@pandas_udf(PAGE_SCHEMA)
+def _parse_page(kinds: pd.Series, bodies: pd.Series) -> pd.DataFrame:
+    rows = [_parse_one(k, b) for k, b in zip(kinds, bodies)]
+    return pd.DataFrame(rows, columns=[f.name for f in PAGE_SCHEMA.fields])
+
+
+def parse_pages(crawled_pages: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Parse every fetched page once into one small table.
+
+    One row per URL (its latest fetch): ``url, kind, ok, page_no`` plus the
+    index-list columns (``has_list, hrefs``) for index pages and the raw
+    detail fields for detail pages; the body is dropped.  Pages are
+    spread by URL hash over ``partitions`` tasks (default: the cluster's
+    parallelism) because parsing is CPU work that adaptive coalescing
+    would otherwise pack into a few tasks.
     """
+    ship_package(crawled_pages.sparkSession)
     latest = latest_fetches(crawled_pages)
-    seeds = seed_pages(latest)
-    return (latest.select("url", "kind", "ok"), seeds.select("page_no", "url", "ok"),
-            index_items(seeds), extract_detail_fields(latest))
+    n = partitions or crawled_pages.sparkSession.sparkContext.defaultParallelism
+    page_no = F.when((F.col("kind") == "index") & F.col("url").rlike(SEED_URL_PATTERN),
+                     F.regexp_extract("url", SEED_URL_PATTERN, 1).cast("int"))
+    spread = latest.repartition(n, "url")
+    parsed = spread.select("url", "kind", "ok", page_no.alias("page_no"),
+                           F.when(F.col("ok"), _parse_page(F.col("kind"), F.col("content"))).alias("p"))
+    return parsed.select("url", "kind", "ok", "page_no", "p.*")
+
+
+def split_parsed(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """``(fetches, seeds, items, fields)`` views of a parsed page table."""
+    fetches = pages.select("url", "kind", "ok")
+    seeds = pages.where(F.col("page_no").isNotNull()).select("page_no", "url", "ok")
+    items = pages.where(F.col("page_no").isNotNull() & F.col("ok")).select(
+        "page_no", F.col("url").alias("source"), "has_list", "hrefs")
+    fields = pages.where((F.col("kind") == "detail") & F.col("ok")).select(
+        "url", "title", "price", "id", "srcs", "attr_texts", "desc_texts")
+    return fetches, seeds, items, fields
+
+
+def _shaped(fields: DataFrame, base_url: str) -> DataFrame:
+    """Detail fields with the reject reason and, for accepted pages, the listing columns."""
+    judged = fields.withColumn("reason", _reject_reason())
+    ok = F.col("reason").isNull()
+    return judged.select(
+        "url", "reason",
+        F.when(ok, F.col("title")).alias("title"), F.when(ok, F.col("price")).alias("price"),
+        F.when(ok, F.transform("srcs", lambda s: F.concat(F.lit(base_url), s))).alias("image_urls"),
+        F.when(ok, _attribute_map(F.col("attr_texts"))).alias("property_info"),
+        F.when(ok, F.array_join(F.transform("desc_texts", unicode_strip), "\n")).alias("description"),
+        F.when(ok, F.col("id")).alias("id"))
 
 
-def crawl(fetches: DataFrame, seeds: DataFrame, items: DataFrame, fields: DataFrame,
-          base_url: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Whole crawl from parsed pages: ``(listings, rejects, fanout)``.
+LISTING_COLUMNS = ["page_no", "link_pos", "url", "title", "price", "image_urls", "property_info",
+                   "description", "id"]
+
+
+def link_outcomes(fetches: DataFrame, items: DataFrame, fields: DataFrame, base_url: str) -> DataFrame:
+    """One row per list item of every fetched seed page with what became of it.
+
+    ``stage`` is null for an accepted listing, else the failing stage
+    ('link', 'detail_fetch' or 'extract') with a ``reason``.  Repeated
+    links keep one row per occurrence; each distinct page was parsed
+    once, and the joins here run on small parsed tables.
+    """
+    exploded = items.select("page_no", "source", F.posexplode("hrefs").alias("link_pos", "href"))
+    links = exploded.select(
+        "page_no", F.col("link_pos").cast("int").alias("link_pos"), "source",
+        F.when(F.col("href").isNotNull(), F.concat(F.lit(base_url), F.col("href"))).alias("url"))
+    joined = (links.join(fetches.select("url", F.col("ok").alias("_fetched")), "url", "left")
+              .join(_shaped(fields, base_url), "url", "left"))
+    stage = (F.when(F.col("url").isNull(), F.lit("link"))
+             .when(~F.coalesce(F.col("_fetched"), F.lit(False)), F.lit("detail_fetch"))
+             .when(F.col("reason").isNotNull() | F.col("id").isNull(), F.lit("extract")))
+    reason = (F.when(F.col("url").isNull(), F.lit("list item without a link"))
+              .when(F.col("_fetched").isNull(), F.lit("never fetched"))
+              .when(~F.col("_fetched"), F.lit("fetch failed"))
+              .otherwise(F.coalesce(F.col("reason"), F.lit("not a detail page"))))
+    return joined.select(*LISTING_COLUMNS, "source", stage.alias("stage"),
+                         F.when(stage.isNotNull(), reason).alias("reason"))
+
+
+def crawl_outputs(outcomes: DataFrame, seeds: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(listings, rejects, fanout)`` from link outcomes.
 
     ``listings`` has one row per accepted link occurrence (``page_no,
     link_pos, url`` and the six listing fields); ``rejects`` one row per
-    failure with its stage; ``fanout`` per seed page the numbers of items,
-    links, listings and rejects.
+    failure (seed pages not fetched included); ``fanout`` per seed page
+    the numbers of items, links, listings and rejects.
     """
-    links, link_rejects = extract_links(items, base_url)
-    listings, extract_rejects = assemble_listings(fields, base_url)
-
-    pages = fetches.select("url", "ok")
-    linked = links.join(pages, "url", "left")
-    fetch_rejects = linked.where(~F.coalesce(F.col("ok"), F.lit(False))).select(
-        F.lit("detail_fetch").alias("stage"), "page_no", "link_pos", F.col("url").alias("source"),
-        F.when(F.col("ok").isNull(), F.lit("never fetched")).otherwise(F.lit("fetch failed")).alias("reason"))
-    fetched = linked.where(F.col("ok"))
-    accepted = fetched.join(listings, "url").select(
-        "page_no", "link_pos", "url", "title", "price", "image_urls", "property_info", "description", "id")
-    unparsed = fetched.join(listings.select("url"), "url", "left_anti").join(extract_rejects, "url", "left").select(
-        F.lit("extract").alias("stage"), "page_no", "link_pos", F.col("url").alias("source"),
-        F.coalesce("reason", F.lit("not a detail page")).alias("reason"))
+    listings = outcomes.where(F.col("stage").isNull()).select(*LISTING_COLUMNS)
+    item_rejects = outcomes.where(F.col("stage").isNotNull()).select(
+        "stage", "page_no", "link_pos",
+        F.when(F.col("stage") == "link", F.col("source")).otherwise(F.col("url")).alias("source"), "reason")
     index_rejects = seeds.where(~F.col("ok")).select(
         F.lit("index_fetch").alias("stage"), "page_no", F.lit(None).cast("int").alias("link_pos"),
         F.col("url").alias("source"), F.lit("index page not fetched").alias("reason"))
-    rejects = index_rejects.unionByName(link_rejects).unionByName(fetch_rejects).unionByName(unparsed)
-
-    per_page_items = items.select("page_no", F.size("hrefs").cast("long").alias("items"))
-    counts = [
-        links.groupBy("page_no").agg(F.count(F.lit(1)).alias("links")),
-        accepted.groupBy("page_no").agg(F.count(F.lit(1)).alias("listings")),
-        rejects.where(F.col("stage") != "index_fetch").groupBy("page_no").agg(F.count(F.lit(1)).alias("rejects")),
-    ]
-    fanout = seeds.select("page_no", F.col("ok").alias("fetched")).join(per_page_items, "page_no", "left")
-    for c in counts:
-        fanout = fanout.join(c, "page_no", "left")
-    fanout = fanout.select("page_no", "fetched",
-                           *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                             for c in ("items", "links", "listings", "rejects")])
-    return accepted, rejects, fanout
+    rejects = index_rejects.unionByName(item_rejects)
+    per_page = outcomes.groupBy("page_no").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count("url").alias("links"),
+        F.count(F.when(F.col("stage").isNull(), 1)).alias("listings"),
+        F.count("stage").alias("rejects"))
+    fanout = seeds.select("page_no", F.col("ok").alias("fetched")).join(per_page, "page_no", "left").select(
+        "page_no", "fetched", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                                for c in ("items", "links", "listings", "rejects")])
+    return listings, rejects, fanout
+
+
+def crawl(fetches: DataFrame, seeds: DataFrame, items: DataFrame, fields: DataFrame,
+          base_url: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Whole crawl from parsed pages: ``(listings, rejects, fanout)``."""
+    return crawl_outputs(link_outcomes(fetches, items, fields, base_url), seeds)

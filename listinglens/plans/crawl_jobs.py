@@ -29,11 +29,10 @@ def run_crawl(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     if out_dir is None and key in _CRAWLS:
         return _CRAWLS[key]
     folder = out_dir or run_folder(spark, "crawl")
-    parsed = crawl.parse_pages(read_table(spark, data_dir, "crawled_pages"))
-    for name, df in zip(("fetches", "seeds", "items", "fields"), parsed):
-        df.write.parquet(f"{folder}/_parsed/{name}")
-    tables = [spark.read.parquet(f"{folder}/_parsed/{name}") for name in ("fetches", "seeds", "items", "fields")]
-    listings, rejects, fanout = crawl.crawl(*tables, SITE_BASE_URL)
+    crawl.parse_pages(read_table(spark, data_dir, "crawled_pages")).write.parquet(f"{folder}/_pages")
+    fetches, seeds, items, fields = crawl.split_parsed(spark.read.parquet(f"{folder}/_pages"))
+    crawl.link_outcomes(fetches, items, fields, SITE_BASE_URL).write.parquet(f"{folder}/_outcomes")
+    listings, rejects, fanout = crawl.crawl_outputs(spark.read.parquet(f"{folder}/_outcomes"), seeds)
     listings.orderBy("page_no", "link_pos").write.parquet(f"{folder}/listings")
     rejects.write.parquet(f"{folder}/rejects")
     fanout.write.parquet(f"{folder}/fanout")
