@@ -36,6 +36,12 @@ DETAIL_SCHEMA = T.StructType(
     + [T.StructField(c, _TEXTS) for c in ("srcs", "attr_texts", "desc_texts")])
 
 
+def seed_urls(spark, template: str, pages: int = 10) -> DataFrame:
+    """Index-page URLs for pages 1..pages: ``page_no, url`` from a ``%d`` template."""
+    return spark.range(1, pages + 1).select(
+        F.col("id").cast("int").alias("page_no"), F.format_string(template, F.col("id")).alias("url"))
+
+
 def latest_fetches(crawled_pages: DataFrame) -> DataFrame:
     """One row per URL from its latest fetch (fetched_at, then page_id).
 

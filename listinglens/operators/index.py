@@ -52,6 +52,25 @@ def read_index_spec(spark: SparkSession, index_path: str) -> dict:
     return json.loads(spark.read.text(f"{index_path}/_spec").first()[0])
 
 
+INDEX_SCHEMA = ("object_id long, estate_id string, title string, price string, description string, "
+                "image_urls array<string>, has_image boolean, image binary, vector array<float>")
+
+
+def create_index(spark: SparkSession, index_path: str, spec: dict, replace: bool = False) -> DataFrame:
+    """Create an empty index with its spec; an existing index is kept unless ``replace``.
+
+    Replacing makes a new empty version and switches the pointer, so the
+    old objects stay readable until then and nothing is deleted.
+    """
+    try:
+        existing = current_index(spark, index_path)
+    except Exception:
+        existing = None
+    if existing is not None and not replace:
+        return existing
+    return rebuild_index(spark, spark.createDataFrame([], INDEX_SCHEMA), index_path, spec)
+
+
 def rebuild_index(spark: SparkSession, objects: DataFrame, index_path: str, spec: dict) -> DataFrame:
     """Replace the index at ``index_path`` with ``objects``, atomically.
 
