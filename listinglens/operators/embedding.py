@@ -9,8 +9,12 @@ from ..schemas import DEFAULT_DIMENSION, VECTOR_FIELDS
 
 
 def distinct_vector_outputs(vector_outputs: DataFrame) -> DataFrame:
-    """Encoder outputs with re-embedded copies removed (one row per msg_offset)."""
-    return vector_outputs.dropDuplicates(["msg_offset"])
+    """Encoder outputs with re-embedded copies removed (one row per msg_offset).
+
+    Re-embedded copies are identical rows, so a whole-row ``distinct``
+    removes them with a hash aggregation.
+    """
+    return vector_outputs.distinct()
 
 
 def embed_listings(vector_outputs: DataFrame, dim: int = DEFAULT_DIMENSION) -> DataFrame:

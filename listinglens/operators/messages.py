@@ -17,19 +17,21 @@ FEED_COLUMNS = ["msg_offset", "topic_partition", "msg_key", "value", "published_
 def dedupe_landed_messages(feed: DataFrame) -> DataFrame:
     """One row per topic position, with how many times it was landed.
 
-    Copies of a position are identical rows, so any copy may be kept.  The
-    aggregation is partial per task, so the shuffle carries at most one row
-    per position and task.
+    Copies of a position are identical rows, so grouping on the whole row
+    is grouping on the position; with plain grouping keys Spark uses a
+    hash aggregation with a partial step per task, so the shuffle carries
+    at most one row per position and task.
     """
-    return feed.groupBy("msg_offset").agg(
-        *[F.any_value(c).alias(c) for c in FEED_COLUMNS if c != "msg_offset"],
-        F.count(F.lit(1)).alias("copies"),
-    ).select(*FEED_COLUMNS, "copies")
+    return feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
-    """Landed messages with copies removed (one row per msg_offset)."""
-    return feed.dropDuplicates(["msg_offset"])
+    """Landed messages with copies removed (one row per msg_offset).
+
+    Copies are identical rows, so a whole-row ``distinct`` (hash
+    aggregation) removes them without a sort-based aggregation of bytes.
+    """
+    return feed.select(*FEED_COLUMNS).distinct()
 
 
 def decode_messages(messages: DataFrame, keep=("published_at", "msg_key", "value")) -> DataFrame:
