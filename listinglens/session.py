@@ -75,8 +75,13 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    target = f"{work_root(spark)}/pkg-{uuid.uuid4().hex[:8]}/listinglens.zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
+    base = work_root(spark)
+    if base.startswith("file:"):
+        base = base[len("file:"):]
+    if "://" in base:
+        # Spark serves files added on the driver to every executor.
+        base = tempfile.mkdtemp(prefix="listinglens-pkg-")
+    local = f"{base}/pkg-{uuid.uuid4().hex[:8]}/listinglens.zip"
     os.makedirs(os.path.dirname(local), exist_ok=True)
     with zipfile.ZipFile(local, "w") as zf:
         for folder, _, files in os.walk(root):

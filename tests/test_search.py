@@ -115,3 +115,42 @@ def test_near_duplicates_exclude_same_listing(spark, sf_index):
     assert near.where(F.col("estate_id") == F.col("neighbour_id")).count() == 0
     assert near.where(F.col("certainty") < 0.6).count() == 0
     assert near.groupBy("estate_id").count().where("count > 10").count() == 0
+
+
+def test_threshold_and_counts_match_brute_force(spark, sf001, sf_index):
+    probes = common.probes(spark, sf001)
+    objs = [(r.object_id, r.estate_id, r.vector) for r in search.searchable_objects(sf_index).collect()]
+    prbs = [(r.probe_id, r.vector) for r in search.usable_probes(probes).collect()]
+    everything = _brute_force(objs, prbs, len(objs), 0.5)
+    unlimited = search.search_threshold(sf_index, probes, limit=None)
+    assert unlimited.count() == sum(len(v) for v in everything.values())
+    limited = search.search_threshold(sf_index, probes).groupBy("probe_id").count().collect()
+    assert {r.probe_id: r["count"] for r in limited} == {p: min(25, len(v)) for p, v in everything.items() if v}
+    above = _brute_force(objs, prbs, len(objs), 0.6)
+    counts = {r.probe_id: r.above_floor for r in search.probe_hit_counts(probes, sf_index).collect()}
+    assert all(counts[p] == len(v) for p, v in above.items())
+
+
+def test_near_duplicates_match_brute_force(spark, sf_index):
+    reps = {}
+    for r in search.searchable_objects(sf_index).collect():
+        if r.estate_id not in reps or r.object_id > reps[r.estate_id][0]:
+            reps[r.estate_id] = (r.object_id, r.vector)
+    expected = {}
+    for eid, (_, v) in reps.items():
+        p = np.asarray(v, dtype=np.float64)
+        scored = []
+        for other, (_, w) in reps.items():
+            if other == eid:
+                continue
+            o = np.asarray(w, dtype=np.float64)
+            cert = (1 + p @ o / (np.linalg.norm(p) * np.linalg.norm(o))) / 2
+            if cert >= 0.6:
+                scored.append((-cert, other))
+        scored.sort()
+        if scored:
+            expected[eid] = [o for _, o in scored[:10]]
+    got = {}
+    for r in sorted(search.near_duplicate_listings(sf_index).collect(), key=lambda r: (r.estate_id, r.rank)):
+        got.setdefault(r.estate_id, []).append(r.neighbour_id)
+    assert got == expected
