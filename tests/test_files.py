@@ -36,12 +36,16 @@ def test_csv_round_trip(spark, tmp_dir):
     df = _listings(spark)
     files.write_listings_csv(df, f"{tmp_dir}/csv")
     back = files.read_listings_csv(spark, f"{tmp_dir}/csv").collect()
-    expected = df.collect()
-    assert len(back) == len(expected)
-    by_title = {(r.title, r.id): r for r in back}
-    r = by_title[(' Căn hộ "đẹp", gần hồ ', "HN2")]
-    assert r.description == "Dòng 1\nDòng 2" and json.loads(r.property_info) == {"Tầng": "3", "Giờ": "8"}
-    assert by_title[("a,b", "hn1")].image_urls is None
+
+    def as_cells(r):
+        nested = [None if v is None else json.loads(v) for v in (r.image_urls, r.property_info)]
+        return (r.title, r.price, json.dumps(nested[0]), json.dumps(nested[1], sort_keys=True), r.description, r.id)
+
+    def expected_cells(r):
+        return (r.title, r.price, json.dumps(r.image_urls), json.dumps(r.property_info, sort_keys=True),
+                r.description, r.id)
+
+    assert sorted(map(as_cells, back), key=str) == sorted(map(expected_cells, df.collect()), key=str)
 
 
 def test_json_array_file(spark, tmp_dir):
