@@ -128,3 +128,36 @@ def _late_messages(ranged: DataFrame, range_size: int = 1 << 16) -> DataFrame:
         "_inrange", F.max("published_at").over(within))
     prior = F.greatest(F.col("_prior"), F.col("_inrange"))
     return flagged.select("msg_offset", F.coalesce(F.col("published_at") < prior, F.lit(False)).alias("late"))
+
+
+def previous_deliveries(listings: DataFrame, range_size: int = 1 << 20) -> DataFrame:
+    """Each 'ok' message with the previous delivery of the same id.
+
+    Adds ``previous_offset`` and ``previous_price`` (the message of the
+    same id with the highest lower offset).  A window over the whole id
+    would put a republished-in-a-loop listing in one task, so offsets are
+    cut into ranges: within an (id, range) the window is bounded by the
+    range size, and the last delivery of each earlier range is carried
+    over through a window with one row per (id, range).
+    """
+    from pyspark.sql import Window
+
+    ok = listings.where(F.col("status") == STATUS_OK) if "status" in listings.columns else listings
+    ranged = ok.select("id", "msg_offset", "price",
+                       F.floor(F.col("msg_offset") / F.lit(range_size)).alias("_r"))
+    inside = Window.partitionBy("id", "_r").orderBy("msg_offset")
+    local = ranged.withColumn("_prev", F.lag(F.struct("msg_offset", "price")).over(inside))
+    last = ranged.groupBy("id", "_r").agg(
+        F.max_by(F.struct("msg_offset", "price"), F.col("msg_offset")).alias("_last"))
+    carried = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy("id").orderBy("_r")))
+    joined = local.join(carried.select("id", "_r", "_carry"), ["id", "_r"])
+    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
+    return joined.select("id", "msg_offset", "price", prev["msg_offset"].alias("previous_offset"),
+                         prev["price"].alias("previous_price"))
+
+
+def listing_price_changes(listings: DataFrame, range_size: int = 1 << 20) -> DataFrame:
+    """Deliveries whose price text differs from the previous delivery of the same id."""
+    deliveries = previous_deliveries(listings, range_size)
+    changed = F.col("previous_offset").isNotNull() & ~F.col("price").eqNullSafe(F.col("previous_price"))
+    return deliveries.where(changed)

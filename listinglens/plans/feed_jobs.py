@@ -73,3 +73,8 @@ def index_duplicate_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_feed_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_ops.index_feed_reconcile(common.ok_messages(spark, data_dir), common.index(spark, data_dir))
+
+
+def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery whose price differs from the listing's previous delivery."""
+    return messages.listing_price_changes(common.ok_messages(spark, data_dir))

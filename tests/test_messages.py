@@ -63,3 +63,18 @@ def test_publish_history_late(spark):
     assert (out["a"].messages, out["a"].prices, out["a"].late) == (2, 2, 1)
     assert out["b"].late == 1
     assert abs(out["a"].share - 2 / 3) < 1e-12
+
+
+def test_price_changes_match_brute_force(spark, sf001):
+    from listinglens.plans import common
+
+    ok = common.ok_messages(spark, sf001).select("id", "msg_offset", "price")
+    rows = sorted((r.id, r.msg_offset, r.price) for r in ok.collect())
+    expected = set()
+    for (pid, poff, pprice), (cid, coff, cprice) in zip(rows, rows[1:]):
+        if pid == cid and pprice != cprice:
+            expected.add((cid, coff, cprice, poff, pprice))
+    for size in (16, 1 << 20):
+        got = {tuple(r) for r in messages.listing_price_changes(ok, range_size=size).collect()}
+        assert got == expected
+    assert expected
