@@ -74,24 +74,32 @@ def create_index(spark: SparkSession, index_path: str, spec: dict, replace: bool
 def rebuild_index(spark: SparkSession, objects: DataFrame, index_path: str, spec: dict) -> DataFrame:
     """Replace the index at ``index_path`` with ``objects``, atomically.
 
-    The new index is written to a fresh version folder; a small pointer
-    file naming the current version is switched only after the write has
-    completed, so readers see either the old or the new index in full.
+    The new index is written to a fresh version folder with its spec;
+    only after that completes is a pointer row ``(switched_at, path)``
+    appended to ``_pointers``.  Readers take the newest pointer, so they
+    see either the old or the new index in full, and no file is ever
+    overwritten in place.
     """
+    import time
     import uuid
 
     version = f"{index_path}/v-{uuid.uuid4().hex[:12]}"
     objects.write.mode("errorifexists").parquet(version)
     write_index_spec(spark, version, spec)
-    spark.createDataFrame([(version,)], "path string").coalesce(1) \
-        .write.mode("overwrite").text(f"{index_path}/_current")
+    spark.createDataFrame([(time.time_ns(), version)], "switched_at long, path string").coalesce(1) \
+        .write.mode("append").parquet(f"{index_path}/_pointers")
     return spark.read.parquet(version)
 
 
+def current_version(spark: SparkSession, index_path: str) -> str:
+    """Folder of the index version that the newest pointer names."""
+    pointers = spark.read.parquet(f"{index_path}/_pointers")
+    return pointers.agg(F.max_by("path", "switched_at")).first()[0]
+
+
 def current_index(spark: SparkSession, index_path: str) -> DataFrame:
-    """The index version that ``_current`` names."""
-    version = spark.read.text(f"{index_path}/_current").first()[0]
-    return spark.read.parquet(version)
+    """The current version of the index."""
+    return spark.read.parquet(current_version(spark, index_path))
 
 
 def scan_index(index: DataFrame, columns=("title",), limit: int | None = 25) -> DataFrame:
