@@ -94,3 +94,16 @@ def test_latest_attempt_wins(spark):
     assert out == {"u": (2, "png", 2), "v": (4, None, 2)}
     health = {r.outcome: (r.urls, r.retried, r.recovered) for r in images.picture_fetch_health(fetches).collect()}
     assert health == {"png": (1, 1, 1), "timeout": (1, 1, 0)}
+
+
+def test_compaction_keeps_objects(spark, tmp_dir):
+    store = gallery.GalleryStore(f"{tmp_dir}/store")
+    store.create(spark)
+    pics = _pictures(spark, ["a", "b", "c", "x"])
+    first = gallery.select_gallery(_listings(spark, [(1, "ok", "HN1", ["a", "b", "c"])]), pics, with_content=True)
+    second = gallery.select_gallery(_listings(spark, [(9, "ok", "HN1", ["x"])]), pics, with_content=True)
+    store.write(gallery.gallery_writes(first), 0)
+    store.compact(spark)
+    store.write(gallery.gallery_writes(second), 1)
+    objects = sorted((r.slot, r.url, r.msg_offset) for r in store.objects(spark).collect())
+    assert objects == [(0, "x", 9), (1, "b", 1), (2, "c", 1)]
