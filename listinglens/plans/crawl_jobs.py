@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import crawl, publishing
 from ..schemas import LISTING_FIELDS
-from ..session import read_table, run_folder
+from ..session import read_table, run_folder, session_conf
 from ..sinks import files
 from ..sinks.transport import FileTransport
 from ..sources.listing_files import read_listings_json
@@ -20,6 +20,9 @@ from ..sources.listing_files import read_listings_json
 # Relative links and picture paths of the crawled site resolve against this base.
 SITE_BASE_URL = "https://rent.example"
 
+# Pages handed to the HTML parser per Arrow batch (bodies run to tens of kilobytes).
+PAGES_PER_BATCH = 256
+
 _CRAWLS: dict[tuple, str] = {}
 
 
@@ -29,7 +32,8 @@ def run_crawl(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     if out_dir is None and key in _CRAWLS:
         return _CRAWLS[key]
     folder = out_dir or run_folder(spark, "crawl")
-    crawl.parse_pages(read_table(spark, data_dir, "crawled_pages")).write.parquet(f"{folder}/_pages")
+    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": PAGES_PER_BATCH}):
+        crawl.parse_pages(read_table(spark, data_dir, "crawled_pages")).write.parquet(f"{folder}/_pages")
     fetches, seeds, items, fields = crawl.split_parsed(spark.read.parquet(f"{folder}/_pages"))
     crawl.link_outcomes(fetches, items, fields, SITE_BASE_URL).write.parquet(f"{folder}/_outcomes")
     listings, rejects, fanout = crawl.crawl_outputs(spark.read.parquet(f"{folder}/_outcomes"), seeds)

@@ -91,3 +91,31 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
     spark.sparkContext.addPyFile(local)
     _SHIPPED.add(app)
+
+
+class session_conf:
+    """Set SQL confs for the actions run inside the block, then restore them.
+
+    Used to shrink Arrow batches around jobs whose rows are large (page
+    bodies of up to tens of kilobytes), so a Python worker never holds
+    thousands of pages at once.
+    """
+
+    def __init__(self, spark: SparkSession, values: dict):
+        self.spark = spark
+        self.values = values
+        self.saved: dict = {}
+
+    def __enter__(self):
+        for key, value in self.values.items():
+            self.saved[key] = self.spark.conf.get(key, None)
+            self.spark.conf.set(key, str(value))
+        return self
+
+    def __exit__(self, *exc):
+        for key, value in self.saved.items():
+            if value is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, value)
+        return False
