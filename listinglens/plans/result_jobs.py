@@ -77,7 +77,10 @@ def _trained(spark: SparkSession, data_dir: str):
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _CELLS:
         points = search.searchable_objects(common.index(spark, data_dir))
-        centroids, table = cells.train_cells(points)
+        _, table = cells.train_cells(points)
+        # Assign with the centroids exactly as stored (float32), so a reader of
+        # the stored centroids gets the same cells.
+        centroids = np.vstack([np.asarray(c, dtype=np.float32) for c in table.centroid]).astype(np.float64)
         folder = run_folder(spark, "cells")
         cells.centroids_frame(spark, table).write.parquet(f"{folder}/centroids")
         assigned = cells.assign_cells(points, centroids)
