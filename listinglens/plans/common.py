@@ -64,8 +64,9 @@ def index(spark: SparkSession, data_dir: str) -> DataFrame:
         path = run_folder(spark, "index")
         index_ops.rebuild_index(spark, build_index(spark, data_dir), path,
                                 index_ops.index_spec(ENCODER_NAME, DEFAULT_DIMENSION))
-        _INDEXES[key] = path
-    return index_ops.current_index(spark, _INDEXES[key])
+        # The version is fixed for this application: resolve the pointer once.
+        _INDEXES[key] = index_ops.current_version(spark, path)
+    return spark.read.parquet(_INDEXES[key])
 
 
 def top_k_hits(spark: SparkSession, data_dir: str) -> DataFrame:
