@@ -318,3 +318,24 @@ def crawl(fetches: DataFrame, seeds: DataFrame, items: DataFrame, fields: DataFr
           base_url: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Whole crawl from parsed pages: ``(listings, rejects, fanout)``."""
     return crawl_outputs(link_outcomes(fetches, items, fields, base_url), seeds)
+
+
+def refetch_drift(crawled_pages: DataFrame) -> DataFrame:
+    """URLs whose successful fetches returned different bodies.
+
+    Per URL fetched successfully more than once: ``ok_fetches``,
+    ``distinct_bodies`` and ``latest_changed`` (the latest successful body
+    differs from some earlier successful one).  Bodies are compared by a
+    SHA-256 digest computed where the page is read, so only digests are
+    shuffled, and the per-URL aggregation is partial in every task.
+    """
+    ok = crawled_pages.where((F.col("status") == 200) & F.col("content").isNotNull()).select(
+        "url", "fetched_at", "page_id", F.sha2(F.col("content"), 256).alias("digest"))
+    per_url = ok.groupBy("url").agg(
+        F.count(F.lit(1)).alias("ok_fetches"),
+        F.count_distinct("digest").alias("distinct_bodies"),
+        F.max_by("digest", F.struct("fetched_at", "page_id")).alias("_latest"),
+        F.min("digest").alias("_low"), F.max("digest").alias("_high"))
+    # Some earlier body differs from the latest exactly when not all digests are equal.
+    return per_url.where(F.col("ok_fetches") > 1).select(
+        "url", "ok_fetches", "distinct_bodies", (F.col("_low") != F.col("_high")).alias("latest_changed"))

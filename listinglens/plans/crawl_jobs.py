@@ -109,3 +109,8 @@ def publish_listing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     transport = FileTransport(run_folder(spark, "topic"))
     transport.send(messages)
     return transport.read(spark).select("seq", "key", "value", F.col("key").cast("string").alias("id"))
+
+
+def crawl_refetch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages fetched successfully more than once, and whether their body changed."""
+    return crawl.refetch_drift(read_table(spark, data_dir, "crawled_pages"))
