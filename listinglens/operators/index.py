@@ -74,7 +74,8 @@ def create_index(spark: SparkSession, index_path: str, spec: dict, replace: bool
 def rebuild_index(spark: SparkSession, objects: DataFrame, index_path: str, spec: dict) -> DataFrame:
     """Replace the index at ``index_path`` with ``objects``, atomically.
 
-    The new index is written to a fresh version folder with its spec;
+    The new index is written, clustered by ``object_id``, to a fresh
+    version folder with its spec;
     only after that completes is a pointer row ``(switched_at, path)``
     appended to ``_pointers``.  Readers take the newest pointer, so they
     see either the old or the new index in full, and no file is ever
@@ -84,7 +85,11 @@ def rebuild_index(spark: SparkSession, objects: DataFrame, index_path: str, spec
     import uuid
 
     version = f"{index_path}/v-{uuid.uuid4().hex[:12]}"
-    objects.write.mode("errorifexists").parquet(version)
+    # Range-partitioned and sorted by object_id: every file and row group
+    # covers a narrow id range, so lookups of a few objects (hydrating hits)
+    # skip most of the table through Parquet statistics.
+    objects.repartitionByRange("object_id").sortWithinPartitions("object_id") \
+        .write.mode("errorifexists").parquet(version)
     write_index_spec(spark, version, spec)
     spark.createDataFrame([(time.time_ns(), version)], "switched_at long, path string").coalesce(1) \
         .write.mode("append").parquet(f"{index_path}/_pointers")
