@@ -294,3 +294,27 @@ def near_duplicate_listings(index: DataFrame, k: int = TOP_K, floor: float = TOP
     ranked = rank_hits(named.withColumnRenamed("estate_id", "neighbour_id"), k,
                        id_col="_probe_estate", order_cols=("neighbour_id",))
     return ranked.select(F.col("_probe_estate").alias("estate_id"), "rank", "neighbour_id", "certainty")
+
+
+def session_activity(probes: DataFrame, hits: DataFrame, picks: DataFrame, dim: int = DEFAULT_DIMENSION) -> DataFrame:
+    """Per search session: probes sent, usable probes, hits shown, picks and distinct listings picked.
+
+    ``picks`` are resolved picks (``select_hits`` rows).  Every input is
+    reduced to one row per probe before the per-session aggregation, so a
+    very busy session costs partial aggregates, not a gathered group.
+    """
+    per_probe = probes.select("probe_id", "session_id",
+                              (vector_verdict(F.col("vector"), dim) == "ok").alias("usable"))
+    shown = hits.groupBy("probe_id").agg(F.count(F.lit(1)).alias("hits"))
+    chosen = picks.groupBy("probe_id").agg(F.count(F.lit(1)).alias("picks"))
+    joined = per_probe.join(shown, "probe_id", "left").join(chosen, "probe_id", "left")
+    listings = picks.join(probes.select("probe_id", "session_id"), "probe_id").groupBy("session_id").agg(
+        F.count_distinct("estate_id").alias("listings_picked"))
+    per_session = joined.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("probes"),
+        F.count(F.when(F.col("usable"), 1)).alias("usable_probes"),
+        F.coalesce(F.sum("hits"), F.lit(0)).cast("long").alias("hits"),
+        F.coalesce(F.sum("picks"), F.lit(0)).cast("long").alias("picks"))
+    return per_session.join(listings, "session_id", "left").select(
+        "session_id", "probes", "usable_probes", "hits", "picks",
+        F.coalesce("listings_picked", F.lit(0)).cast("long").alias("listings_picked"))

@@ -51,3 +51,9 @@ def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = common.hydrated_hits(spark, data_dir)
     return hits.select("probe_id", "rank", "estate_id", "title", "price",
                        F.round("certainty", 6).alias("certainty"))
+
+
+def session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per search session: probes, usable probes, top-10 hits shown, picks and listings picked."""
+    picked = search.select_hits(common.selections(spark, data_dir), common.hydrated_hits(spark, data_dir))
+    return search.session_activity(common.probes(spark, data_dir), common.top_k_hits(spark, data_dir), picked)
