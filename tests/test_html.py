@@ -1,5 +1,6 @@
 """Page extraction: the element tree, link lists and detail fields."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from listinglens.functions import html
@@ -83,12 +84,16 @@ def test_rejects_and_empty_containers(spark):
     assert (row.image_urls, row.property_info, row.description) == ([], {}, "")
 
 
-def test_crawl_counts_are_consistent(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_crawl_counts_are_consistent(spark, data_root, scale):
+    import os
+
     from listinglens.plans import crawl_jobs
 
-    listings = crawl_jobs.crawl_listing_files(spark, sf001)
-    rejects = crawl_jobs.crawl_rejects(spark, sf001)
-    fanout = crawl_jobs.crawl_link_fanout(spark, sf001)
+    folder = os.path.join(data_root, scale)
+    listings = crawl_jobs.crawl_listing_files(spark, folder)
+    rejects = crawl_jobs.crawl_rejects(spark, folder)
+    fanout = crawl_jobs.crawl_link_fanout(spark, folder)
     totals = fanout.agg(F.sum("links"), F.sum("listings"), F.sum("rejects")).first()
     assert totals[1] == listings.count()
     # every link is either a listing or a detail-level reject
