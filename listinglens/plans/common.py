@@ -69,6 +69,12 @@ def index(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(_INDEXES[key])
 
 
+def index_version(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the current index version (its spec and cells live beside the data)."""
+    index(spark, data_dir)
+    return _INDEXES[(spark.sparkContext.applicationId, data_dir)]
+
+
 def top_k_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interactive search hits (k 10, floor 0.6) of every probe, written once."""
     return materialise(spark, ("hits", data_dir),

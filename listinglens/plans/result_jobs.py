@@ -81,7 +81,8 @@ def _trained(spark: SparkSession, data_dir: str):
         # Assign with the centroids exactly as stored (float32), so a reader of
         # the stored centroids gets the same cells.
         centroids = np.vstack([np.asarray(c, dtype=np.float32) for c in table.centroid]).astype(np.float64)
-        folder = run_folder(spark, "cells")
+        # Stored with the index version, beside its spec ('_' folders are not index data).
+        folder = f"{common.index_version(spark, data_dir)}/_cells"
         cells.centroids_frame(spark, table).write.parquet(f"{folder}/centroids")
         assigned = cells.assign_cells(points, centroids)
         assigned.write.parquet(f"{folder}/objects")
