@@ -1,0 +1,45 @@
+"""Connected components of an edge table by repeated star contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+from .tables import stored
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """Smallest reachable node per node of an undirected graph.
+
+    ``edges`` has long columns ``a`` and ``b``; the result has ``node`` and
+    ``component`` for every node that has an edge to another node.  Each
+    round links all larger neighbours of a node to its smallest neighbour
+    (then all smaller ones), so the number of rounds grows with the
+    logarithm of the longest path.  Only minima are aggregated: a node with
+    many neighbours never meets them in one task.
+    """
+    pairs = stored(edges.where("a <> b").select(
+        F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "edges")
+    before = None
+    while True:
+        pairs = stored(_small_star(_large_star(pairs)), "stars")
+        now = pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    return pairs.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        pairs.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+
+
+def _large_star(pairs: DataFrame) -> DataFrame:
+    """Link every larger neighbour of each node to the node's smallest neighbour (or itself)."""
+    both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")) \
+        .where("u <> v").distinct()
+
+
+def _small_star(pairs: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    least = pairs.groupBy("u").agg(F.min("v").alias("m"))
+    moved = pairs.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v")
+    return moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
