@@ -19,6 +19,8 @@ def components(edges: DataFrame) -> DataFrame:
     """
     pairs = stored(edges.where("a <> b").select(
         F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "edges")
+    # A first contraction leaves fewer edges where nodes share many neighbours.
+    pairs = stored(_small_star(pairs), "stars")
     before = None
     while True:
         pairs = stored(_small_star(_large_star(pairs)), "stars")
