@@ -101,15 +101,15 @@ def disclosing_terms(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     pairs = stored(near.select("entity", "context", F.explode(_terms(F.col("near"))).alias("term")).distinct()
                    .groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= LEAST_CONTEXTS)
                    .join(contexts, "entity"), "entity-terms")
-    candidates = stored(pairs.select("term").distinct(), "candidate-terms")
-    holders = stored(found.select("doc_id", F.explode(_terms(F.col("text"))).alias("term")).join(candidates, "term"), "term-holders")
     total = float(max(1, found.count()))
-    frequency = holders.groupBy("term").agg(F.count("*").alias("n_term"))
+    # Documents by word, counted for every word: joining first would give a row for each use of a common word.
+    words = found.select("doc_id", F.explode(_terms(F.col("text"))).alias("term"))
+    frequency = words.groupBy(F.xxhash64("term").alias("word")).agg(F.count("*").alias("n_term"))
     shared = F.log2(F.col("n_both") * total / (F.col("n_entity") * F.greatest("n_term", "n_both")))
     own = -F.log2(F.col("n_entity") / total)
-    terms = stored(pairs.join(frequency, "term").where(own > 0).groupBy("term").agg(F.max(shared / own).alias("disclosure"))
-                   .where(F.col("disclosure") >= GENERALISE), "disclosing-terms")
-    return terms, holders.join(terms, "term")
+    terms = stored(pairs.join(frequency, F.xxhash64("term") == F.col("word")).where(own > 0).groupBy("term")
+                   .agg(F.max(shared / own).alias("disclosure")).where(F.col("disclosure") >= GENERALISE), "disclosing-terms")
+    return terms, words.join(terms, "term")
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
