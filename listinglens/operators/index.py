@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..schemas import DEFAULT_DIMENSION, INDEX_COLUMNS, VECTOR_FIELDS
@@ -64,7 +65,10 @@ def create_index(spark: SparkSession, index_path: str, spec: dict, replace: bool
     """
     try:
         existing = current_index(spark, index_path)
-    except Exception:
+    except AnalysisException as missing:
+        # Only a missing index may be created; any other failure must not replace objects.
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         existing = None
     if existing is not None and not replace:
         return existing

@@ -13,18 +13,17 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 FETCH_SCHEMA = "url string, status int, content binary, error string, fetched_at timestamp"
 
 Fetcher = Callable[[str], tuple]
 
 
-def http_fetcher(headers: dict | None = None, timeout: float = 20.0, max_bytes: int = 5 << 20) -> Fetcher:
+def http_fetcher(headers: dict | None = None, timeout: float = 20.0) -> Fetcher:
     """A fetcher using the standard library: ``url -> (status, body, error)``.
 
-    Bodies larger than ``max_bytes`` are cut off and reported as errors;
-    network failures give a null status.
+    Bodies are read whole; network failures give a null status.
     """
     def fetch(url: str) -> tuple:
         import urllib.error
@@ -33,10 +32,7 @@ def http_fetcher(headers: dict | None = None, timeout: float = 20.0, max_bytes:
         request = urllib.request.Request(url, headers=headers or {})
         try:
             with urllib.request.urlopen(request, timeout=timeout) as response:
-                body = response.read(max_bytes + 1)
-                if len(body) > max_bytes:
-                    return response.status, None, "body larger than limit"
-                return response.status, body, None
+                return response.status, response.read(), None
         except urllib.error.HTTPError as err:
             return err.code, None, f"{err.code} {err.reason}"
         except Exception as err:
@@ -46,12 +42,15 @@ def http_fetcher(headers: dict | None = None, timeout: float = 20.0, max_bytes:
 
 
 def fetch_urls(urls: DataFrame, fetcher: Fetcher, partitions: int | None = None) -> DataFrame:
-    """Fetch every row's ``url`` with ``fetcher``: ``url, status, content, error, fetched_at``."""
+    """Fetch every row's ``url`` with ``fetcher``: ``url, status, content, error, fetched_at``.
+
+    URLs are spread over ``partitions`` tasks one by one, as a crawl often
+    has a single host; a lower number of tasks is gentler to that host.
+    """
     from ..session import ship_package
 
     ship_package(urls.sparkSession)
     n = partitions or urls.sparkSession.sparkContext.defaultParallelism
-    host = F.regexp_extract("url", r"^[a-zA-Z]+://([^/]+)", 1)
 
     def run(batches):
         for pdf in batches:
@@ -61,4 +60,4 @@ def fetch_urls(urls: DataFrame, fetcher: Fetcher, partitions: int | None = None)
                 rows.append((url, status, body, error, pd.Timestamp.now(tz="UTC")))
             yield pd.DataFrame(rows, columns=["url", "status", "content", "error", "fetched_at"])
 
-    return urls.select("url").repartition(n, host).mapInPandas(run, FETCH_SCHEMA)
+    return urls.select("url").repartition(n, "url").mapInPandas(run, FETCH_SCHEMA)
