@@ -7,7 +7,7 @@ a deployment keeps them as tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import images, index as index_ops, messages, search
 from ..schemas import DEFAULT_DIMENSION
@@ -49,22 +49,26 @@ def build_index(spark: SparkSession, data_dir: str, dim: int = DEFAULT_DIMENSION
 
 _INDEXES: dict[tuple, str] = {}
 
-# Name of the encoder whose outputs the index combines.
-ENCODER_NAME = "multilingual-clip-vit-b32"
 
+def encoder_name(spark: SparkSession, data_dir: str) -> str:
+    """Name of the encoder whose outputs the index combines."""
+    return read_table(spark, data_dir, "vector_outputs").agg(F.max("model")).first()[0] or "unknown"
 
-def index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vector index of the feed in ``data_dir``, rebuilt once per application.
+
+def index(spark: SparkSession, data_dir: str, rebuild: bool = False) -> DataFrame:
+    """The vector index of the feed in ``data_dir``.
+
+    It is built at first use in an application, and again with ``rebuild``.
 
     The index is written through :func:`rebuild_index` (a new version,
     its spec, then the pointer switch) into a folder under the work root.
     """
     key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _INDEXES:
+    if rebuild or key not in _INDEXES:
         path = run_folder(spark, "index")
         index_ops.rebuild_index(spark, build_index(spark, data_dir), path,
-                                index_ops.index_spec(ENCODER_NAME, DEFAULT_DIMENSION))
-        # The version is fixed for this application: resolve the pointer once.
+                                index_ops.index_spec(encoder_name(spark, data_dir), DEFAULT_DIMENSION))
+        # Later calls read this version until the next rebuild.
         _INDEXES[key] = index_ops.current_version(spark, path)
     return spark.read.parquet(_INDEXES[key])
 
@@ -76,8 +80,8 @@ def index_version(spark: SparkSession, data_dir: str) -> str:
 
 
 def top_k_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Interactive search hits (k 10, floor 0.6) of every probe, written once."""
-    return materialise(spark, ("hits", data_dir),
+    """Interactive search hits (k 10, floor 0.6) of every probe, written once per index version."""
+    return materialise(spark, ("hits", data_dir, index_version(spark, data_dir)),
                        lambda: search.search_top_k(index(spark, data_dir), probes(spark, data_dir)))
 
 

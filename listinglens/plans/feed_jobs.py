@@ -60,7 +60,8 @@ def vector_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_index_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return common.index(spark, data_dir)
+    """Replay the whole feed into a new index version; every call builds one."""
+    return common.index(spark, data_dir, rebuild=True)
 
 
 def scan_index(spark: SparkSession, data_dir: str) -> DataFrame:
