@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from ..functions.json import parse_object, text_array_field, text_field, text_map_field
+from ..functions.json import map_field, parse_object, text_field
 
 # Decode outcomes of a message.
 STATUS_OK = "ok"
@@ -42,10 +42,11 @@ def decode_messages(messages: DataFrame, keep=("published_at", "msg_key", "value
     ``property_info``; fields are null unless the status is 'ok'.  The
     input should already hold one row per msg_offset.
     """
-    variant, is_object = parse_object(F.col("value"))
+    fields, is_object = parse_object(F.col("value"), ["id", "title", "price", "description"],
+                                     ["image_urls"], ["property_info"])
     decoded = messages.select(
         "msg_offset", *[c for c in keep if c in messages.columns],
-        variant.alias("_v"), is_object.alias("_obj"))
+        fields.alias("_v"), is_object.alias("_obj"))
     msg_id = text_field(F.col("_v"), "id")
     status = (F.when(~F.col("_obj"), F.lit(STATUS_MALFORMED))
               .when(msg_id.isNull(), F.lit(STATUS_MISSING_ID))
@@ -60,10 +61,10 @@ def decode_messages(messages: DataFrame, keep=("published_at", "msg_key", "value
         "msg_offset", "status",
         only_ok(text_field(F.col("_v"), "title")).alias("title"),
         only_ok(text_field(F.col("_v"), "price")).alias("price"),
-        only_ok(text_array_field(F.col("_v"), "image_urls")).alias("image_urls"),
+        only_ok(F.col("_v.image_urls")).alias("image_urls"),
         only_ok(text_field(F.col("_v"), "description")).alias("description"),
         only_ok(msg_id).alias("id"),
-        only_ok(text_map_field(F.col("_v"), "property_info")).alias("property_info"),
+        only_ok(map_field(F.col("_v"), "property_info")).alias("property_info"),
         *[c for c in keep if c in messages.columns],
     )
 

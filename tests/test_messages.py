@@ -30,6 +30,34 @@ def test_status_and_fields(spark):
     assert out[1].title is None and out[2].id is None
 
 
+def test_only_whole_objects_are_listings(spark):
+    texts = ['{"id":"a"} oops', '{"id":"a"},{"id":"b"}', '{"id":"a"}]} oops', "{'id':'a'}", '{"id":01}',
+             '{"id":NaN}', '{1 :2,"id":"a"}', '{"id":"a",}', '{"id":"a","title":tru}', '"{"', "", ' {"id":"a"}\n']
+    df = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "msg_offset long, value binary")
+    out = {r.msg_offset: r.status for r in messages.decode_messages(df).collect()}
+    assert [out[i] for i in range(len(texts))] == ["malformed"] * (len(texts) - 1) + ["ok"]
+
+
+def test_repeated_keys_and_number_text(spark):
+    rows = [(0, b'{"id":"a","id":"b","price":12.50,"title":"a: 12.50, \\" 7, {","image_urls":[1.0],'
+                b'"property_info":{"k":1,"k":1200.0,"z":null}}'),
+            (1, b'{"id":1e3,"price":-0.0,"title":{"k":1,"k":2},"description":true}')]
+    decoded = messages.decode_messages(spark.createDataFrame(rows, "msg_offset long, value binary"))
+    a, b = decoded.orderBy("msg_offset").collect()
+    assert (a.status, a.id, a.price, a.title) == ("ok", "b", "12.50", 'a: 12.50, " 7, {')
+    assert a.image_urls == ["1.0"] and a.property_info == {"k": "1200.0", "z": None}
+    assert decoded.where("map_contains_key(property_info, 'k')").selectExpr(
+        "size(property_info) n", "property_info['k'] k").first() == (2, "1200.0")
+    assert (b.status, b.id, b.price, b.title, b.description) == ("ok", "1e3", "-0.0", None, "true")
+
+
+def test_long_text_is_decoded(spark):
+    text = '\\" 1, ' * 200_000
+    df = spark.createDataFrame([(0, ('{"id":7,"title":"%s"}' % text).encode())], "msg_offset long, value binary")
+    row = messages.decode_messages(df).first()
+    assert row.status == "ok" and row.id == "7" and row.title == '" 1, ' * 200_000
+
+
 def test_rejects_and_dedupe(spark):
     feed = spark.createDataFrame(
         [(1, 0, None, b"{}", None), (1, 0, None, b"{}", None), (2, 0, None, b'{"id":"a"}', None)],
