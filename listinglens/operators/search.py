@@ -134,28 +134,43 @@ def _blocked(objects: DataFrame, probes: DataFrame, objects_per_block: int,
     probes are hashed into chunks and copied to each block.  With
     ``group_key`` (a cell id present on both sides) probes meet only the
     objects of their cells; a cell larger than one block is split into
-    sub-blocks by hash, so a hot cell spreads over many tasks.
+    sub-blocks by hash, so a hot cell spreads over many tasks, and its
+    objects are copied only as often as its own probes fill chunks.
     """
+    if group_key is not None:
+        return _blocked_by_key(objects, probes, objects_per_block, probes_per_chunk, group_key)
     n_probes = probes.count()
     q = max(1, math.ceil(n_probes / probes_per_chunk))
     chunk_of_probe = F.pmod(F.xxhash64("probe_id"), F.lit(q)).cast("int")
     chunks = F.explode(F.sequence(F.lit(0), F.lit(q - 1))).alias("chunk")
-    if group_key is None:
-        n_objects = objects.count()
-        b = max(1, math.ceil(n_objects / objects_per_block))
-        objs = objects.select("*", F.pmod(F.xxhash64("object_id"), F.lit(b)).cast("int").alias("blk"), chunks)
-        prbs = probes.select("*", chunk_of_probe.alias("chunk"),
-                             F.explode(F.sequence(F.lit(0), F.lit(b - 1))).alias("blk"))
-        return objs, prbs, ["blk", "chunk"]
-    sizes = objects.groupBy(group_key).agg(F.count(F.lit(1)).alias("_n")).select(
-        group_key, F.greatest(F.lit(1), F.ceil(F.col("_n") / objects_per_block)).cast("int").alias("_splits"))
+    n_objects = objects.count()
+    b = max(1, math.ceil(n_objects / objects_per_block))
+    objs = objects.select("*", F.pmod(F.xxhash64("object_id"), F.lit(b)).cast("int").alias("blk"), chunks)
+    prbs = probes.select("*", chunk_of_probe.alias("chunk"),
+                         F.explode(F.sequence(F.lit(0), F.lit(b - 1))).alias("blk"))
+    return objs, prbs, ["blk", "chunk"]
+
+
+def _blocked_by_key(objects: DataFrame, probes: DataFrame, objects_per_block: int,
+                    probes_per_chunk: int, group_key: str):
+    def parts(rows: DataFrame, per_part: int, name: str) -> DataFrame:
+        return rows.groupBy(group_key).agg(F.ceil(F.count(F.lit(1)) / per_part).cast("int").alias(name))
+
+    # The inner join leaves out cells that no probe visits.
+    sizes = parts(objects, objects_per_block, "_blocks").join(
+        parts(probes, probes_per_chunk, "_chunks"), group_key)
+
+    def part_of(id_col: str, count: str):
+        return F.pmod(F.xxhash64(id_col), F.col(count)).cast("int")
+
+    def every(count: str):
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
     objs = objects.join(sizes, group_key).select(
-        "*", F.pmod(F.xxhash64("object_id"), F.col("_splits")).cast("int").alias("blk"), chunks
-    ).drop("_splits")
+        "*", part_of("object_id", "_blocks").alias("blk"), every("_chunks").alias("chunk"))
     prbs = probes.join(sizes, group_key).select(
-        "*", chunk_of_probe.alias("chunk"),
-        F.explode(F.sequence(F.lit(0), F.col("_splits") - 1)).alias("blk")).drop("_splits")
-    return objs, prbs, [group_key, "blk", "chunk"]
+        "*", part_of("probe_id", "_chunks").alias("chunk"), every("_blocks").alias("blk"))
+    return objs.drop("_blocks", "_chunks"), prbs.drop("_blocks", "_chunks"), [group_key, "blk", "chunk"]
 
 
 def _fresh(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -282,8 +297,10 @@ def near_duplicate_listings(index: DataFrame, k: int = TOP_K, floor: float = TOP
 
     Each listing is represented by its newest object with a vector.  The
     same blocked scoring runs the listings against themselves, leaving out
-    pairs of the same listing id inside the task.
+    pairs of the same listing id inside the task.  Both sides are as large,
+    so blocks and chunks are too: that moves the fewest copies.
     """
+    blocking = {"probes_per_chunk": blocking.get("objects_per_block", OBJECTS_PER_BLOCK)} | blocking
     reps = (searchable_objects(index).groupBy("estate_id")
             .agg(F.max_by(F.struct("object_id", "vector"), F.col("object_id")).alias("r"))
             .select("estate_id", "r.object_id", "r.vector"))

@@ -55,3 +55,17 @@ def test_export_names_and_files(spark, tmp_dir):
     assert names[(1, 2)][0] == ".._x-5.png"
     written = sorted(os.listdir(f"{tmp_dir}/export/pictures"))
     assert written == sorted(n for n, _ in names.values())
+
+
+def test_cell_search_defaults_recall_and_rows_moved(spark, sf001):
+    index = common.index(spark, sf001)
+    points = search.searchable_objects(index)
+    centroids, _ = cells.train_cells(points)
+    assigned = cells.assign_cells(points, centroids)
+    probes = common.probes(spark, sf001)
+    approx = cells.search_approx(assigned, probes, centroids)
+    total = cells.approx_recall(search.search_top_k(index, probes), approx).where("probe_id is null").first()
+    assert total.recall >= 0.9
+    visits = search.usable_probes(probes).selectExpr("probe_id", "vector", "explode(sequence(0, 31)) cell_id")
+    moved, _, _ = search._blocked(assigned, visits, 50_000, 2_000, "cell_id")
+    assert moved.count() <= points.count()
