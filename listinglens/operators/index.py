@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import json
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..schemas import DEFAULT_DIMENSION, INDEX_COLUMNS, VECTOR_FIELDS
+from ..session import read_if_present
 from .embedding import distinct_vector_outputs, embed_listings
 from .images import attach_cover
 from .messages import STATUS_OK
@@ -55,6 +55,16 @@ def read_index_spec(spark: SparkSession, index_path: str) -> dict:
 
 INDEX_SCHEMA = ("object_id long, estate_id string, title string, price string, description string, "
                 "image_urls array<string>, has_image boolean, image binary, vector array<float>")
+_POINTER_SCHEMA = "switched_at long, path string"
+
+
+# Batch id of the objects that a version starts with; appended batches count from 0.
+_FIRST_OBJECTS = -1
+
+
+def encoder_of(vector_outputs: DataFrame) -> str:
+    """Name of the encoder that made the vectors."""
+    return vector_outputs.agg(F.max("model")).first()[0] or "unknown"
 
 
 def create_index(spark: SparkSession, index_path: str, spec: dict, replace: bool = False) -> DataFrame:
@@ -63,15 +73,8 @@ def create_index(spark: SparkSession, index_path: str, spec: dict, replace: bool
     Replacing makes a new empty version and switches the pointer, so the
     old objects stay readable until then and nothing is deleted.
     """
-    try:
-        existing = current_index(spark, index_path)
-    except AnalysisException as missing:
-        # Only a missing index may be created; any other failure must not replace objects.
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        existing = None
-    if existing is not None and not replace:
-        return existing
+    if not replace and read_if_present(spark, f"{index_path}/_pointers", _POINTER_SCHEMA) is not None:
+        return current_index(spark, index_path)
     return rebuild_index(spark, spark.createDataFrame([], INDEX_SCHEMA), index_path, spec)
 
 
@@ -83,32 +86,57 @@ def rebuild_index(spark: SparkSession, objects: DataFrame, index_path: str, spec
     only after that completes is a pointer row ``(switched_at, path)``
     appended to ``_pointers``.  Readers take the newest pointer, so they
     see either the old or the new index in full, and no file is ever
-    overwritten in place.
+    overwritten in place.  Batches appended later join the new version.
     """
     import time
     import uuid
 
     version = f"{index_path}/v-{uuid.uuid4().hex[:12]}"
     # Range-partitioned and sorted by object_id: every file and row group
-    # covers a narrow id range, so lookups of a few objects (hydrating hits)
-    # skip most of the table through Parquet statistics.
-    objects.repartitionByRange("object_id").sortWithinPartitions("object_id") \
-        .write.mode("errorifexists").parquet(version)
+    # covers a narrow id range, so reading a range of ids skips the rest of
+    # the table through Parquet statistics.
+    objects.select(*INDEX_COLUMNS).repartitionByRange("object_id").sortWithinPartitions("object_id") \
+        .write.mode("errorifexists").parquet(f"{version}/batch={_FIRST_OBJECTS}")
     write_index_spec(spark, version, spec)
-    spark.createDataFrame([(time.time_ns(), version)], "switched_at long, path string").coalesce(1) \
+    spark.createDataFrame([(time.time_ns(), version)], _POINTER_SCHEMA).coalesce(1) \
         .write.mode("append").parquet(f"{index_path}/_pointers")
-    return spark.read.parquet(version)
+    return read_version(spark, version)
+
+
+def append_batch(objects: DataFrame, index_path: str, batch_id: int) -> None:
+    """Append one batch of objects to the current index.
+
+    Writing a batch id again replaces that batch.  Objects that the index
+    already holds from elsewhere, such as a rebuild from the whole feed,
+    are not added again.
+    """
+    spark = objects.sparkSession
+    version = current_version(spark, index_path)
+    low, high = objects.agg(F.min("object_id"), F.max("object_id")).first()
+    held = version_batches(spark, version).where(
+        (F.col("batch") != batch_id) & F.col("object_id").between(low, high)).select("object_id")
+    objects.select(*INDEX_COLUMNS).join(held, "object_id", "left_anti") \
+        .write.mode("overwrite").parquet(f"{version}/batch={batch_id}")
 
 
 def current_version(spark: SparkSession, index_path: str) -> str:
     """Folder of the index version that the newest pointer names."""
-    pointers = spark.read.parquet(f"{index_path}/_pointers")
+    pointers = spark.read.schema(_POINTER_SCHEMA).parquet(f"{index_path}/_pointers")
     return pointers.agg(F.max_by("path", "switched_at")).first()[0]
 
 
+def version_batches(spark: SparkSession, version: str) -> DataFrame:
+    """Objects of one index version with the ``batch`` that brought them."""
+    return spark.read.schema(INDEX_SCHEMA + ", batch long").parquet(version)
+
+
+def read_version(spark: SparkSession, version: str) -> DataFrame:
+    return version_batches(spark, version).select(*INDEX_COLUMNS)
+
+
 def current_index(spark: SparkSession, index_path: str) -> DataFrame:
-    """The current version of the index."""
-    return spark.read.parquet(current_version(spark, index_path))
+    """The index as it stands: its current version with all appended batches."""
+    return read_version(spark, current_version(spark, index_path))
 
 
 def scan_index(index: DataFrame, columns=("title",), limit: int | None = 25) -> DataFrame:

@@ -7,7 +7,7 @@ a deployment keeps them as tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import images, index as index_ops, messages, search
 from ..schemas import DEFAULT_DIMENSION
@@ -52,7 +52,7 @@ _INDEXES: dict[tuple, str] = {}
 
 def encoder_name(spark: SparkSession, data_dir: str) -> str:
     """Name of the encoder whose outputs the index combines."""
-    return read_table(spark, data_dir, "vector_outputs").agg(F.max("model")).first()[0] or "unknown"
+    return index_ops.encoder_of(read_table(spark, data_dir, "vector_outputs"))
 
 
 def index(spark: SparkSession, data_dir: str, rebuild: bool = False) -> DataFrame:
@@ -70,7 +70,7 @@ def index(spark: SparkSession, data_dir: str, rebuild: bool = False) -> DataFram
                                 index_ops.index_spec(encoder_name(spark, data_dir), DEFAULT_DIMENSION))
         # Later calls read this version until the next rebuild.
         _INDEXES[key] = index_ops.current_version(spark, path)
-    return spark.read.parquet(_INDEXES[key])
+    return index_ops.read_version(spark, _INDEXES[key])
 
 
 def index_version(spark: SparkSession, data_dir: str) -> str:
