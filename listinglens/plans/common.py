@@ -14,6 +14,11 @@ from ..schemas import DEFAULT_DIMENSION
 from ..session import materialise, read_table, run_folder
 
 
+def keep_rejects(spark: SparkSession, rejects: DataFrame, path: str | None) -> None:
+    """Write the rows that a job can't use to ``path``, or to a new folder under the work root."""
+    rejects.write.mode("errorifexists").parquet(path or run_folder(spark, "rejects"))
+
+
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_messages")
 

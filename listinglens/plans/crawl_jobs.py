@@ -16,6 +16,7 @@ from ..session import read_table, run_folder, session_conf
 from ..sinks import files
 from ..sinks.transport import FileTransport
 from ..sources.listing_files import read_listings_json
+from . import common
 
 # Relative links and picture paths of the crawled site resolve against this base.
 SITE_BASE_URL = "https://rent.example"
@@ -66,9 +67,11 @@ def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select("url", "page_id", "status", "content", "error", "ok")
 
 
-def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_links(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Links of the index pages; items without a usable link go to ``rejects_path``."""
     latest = crawl.latest_fetches(read_table(spark, data_dir, "crawled_pages"))
-    links, _ = crawl.extract_links(crawl.index_items(crawl.seed_pages(latest)), SITE_BASE_URL)
+    links, rejects = crawl.extract_links(crawl.index_items(crawl.seed_pages(latest)), SITE_BASE_URL)
+    common.keep_rejects(spark, rejects, rejects_path)
     return links
 
 
@@ -77,9 +80,11 @@ def extract_detail_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.extract_detail_fields(latest)
 
 
-def assemble_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def assemble_listings(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Listings of the detail pages; pages that give none go to ``rejects_path``."""
     latest = crawl.latest_fetches(read_table(spark, data_dir, "crawled_pages"))
-    listings, _ = crawl.assemble_listings(crawl.extract_detail_fields(latest), SITE_BASE_URL)
+    listings, rejects = crawl.assemble_listings(crawl.extract_detail_fields(latest), SITE_BASE_URL)
+    common.keep_rejects(spark, rejects, rejects_path)
     return listings
 
 

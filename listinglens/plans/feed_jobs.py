@@ -13,8 +13,11 @@ def dedupe_landed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.dedupe_landed_messages(common.feed(spark, data_dir))
 
 
-def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return common.decoded_feed(spark, data_dir).select(
+def decode_messages(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Every message with its decode status; rejected ones are kept raw in ``rejects_path``."""
+    decoded = common.decoded_feed(spark, data_dir)
+    common.keep_rejects(spark, messages.feed_rejects(decoded), rejects_path)
+    return decoded.select(
         "msg_offset", "status", "title", "price", "image_urls", "description", "id")
 
 

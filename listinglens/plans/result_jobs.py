@@ -33,8 +33,10 @@ def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.write_results(_threshold_hits(spark, data_dir), run_folder(spark, "results"))
 
 
-def read_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    hits, _ = results.read_results(spark, f"{_saved_results(spark, data_dir)}/documents")
+def read_results(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Hits of the saved result documents; documents without hits go to ``rejects_path``."""
+    hits, rejects = results.read_results(spark, f"{_saved_results(spark, data_dir)}/documents")
+    common.keep_rejects(spark, rejects, rejects_path)
     return hits
 
 
