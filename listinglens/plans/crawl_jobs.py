@@ -8,21 +8,20 @@ with page and link positions), ``json`` (JSON Lines), ``csv`` and
 
 from __future__ import annotations
 
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import crawl, publishing
 from ..schemas import LISTING_FIELDS
-from ..session import read_table, run_folder, session_conf
+from ..session import read_table, run_folder
 from ..sinks import files
 from ..sinks.transport import FileTransport
+from ..sources.fetching import stored_answers
 from ..sources.listing_files import read_listings_json
 from . import common
-
-# Relative links and picture paths of the crawled site resolve against this base.
-SITE_BASE_URL = "https://rent.example"
-
-# Pages handed to the HTML parser per Arrow batch (bodies run to tens of kilobytes).
-PAGES_PER_BATCH = 256
+from .live_crawl import SITE_BASE_URL, crawl_from_seeds, write_crawl
 
 _CRAWLS: dict[tuple, str] = {}
 
@@ -33,17 +32,7 @@ def run_crawl(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     if out_dir is None and key in _CRAWLS:
         return _CRAWLS[key]
     folder = out_dir or run_folder(spark, "crawl")
-    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": PAGES_PER_BATCH}):
-        crawl.parse_pages(read_table(spark, data_dir, "crawled_pages")).write.parquet(f"{folder}/_pages")
-    fetches, seeds, items, fields = crawl.split_parsed(spark.read.parquet(f"{folder}/_pages"))
-    crawl.link_outcomes(fetches, items, fields, SITE_BASE_URL).write.parquet(f"{folder}/_outcomes")
-    listings, rejects, fanout = crawl.crawl_outputs(spark.read.parquet(f"{folder}/_outcomes"), seeds)
-    listings.orderBy("page_no", "link_pos").write.parquet(f"{folder}/listings")
-    rejects.write.parquet(f"{folder}/rejects")
-    fanout.write.parquet(f"{folder}/fanout")
-    saved = spark.read.parquet(f"{folder}/listings").orderBy("page_no", "link_pos")
-    files.write_listings_json(saved, f"{folder}/json")
-    files.write_listings_csv(saved, f"{folder}/csv")
+    write_crawl(spark, read_table(spark, data_dir, "crawled_pages"), folder)
     if out_dir is None:
         _CRAWLS[key] = folder
     return folder
@@ -103,8 +92,12 @@ def sort_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordered.select("pos", "id", "page_no", "link_pos")
 
 
-def publish_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publishing.publish_listings(crawl_listing_files(spark, data_dir)).select("seq", "key", "value")
+def publish_listings(spark: SparkSession, data_dir: str, topic_path: str | None = None) -> DataFrame:
+    """The crawl's listings sent to a file transport at ``topic_path``, as read back from it."""
+    transport = FileTransport(topic_path or run_folder(spark, "topic"))
+    batch = uuid.uuid4().hex[:12]
+    transport.send(publishing.publish_listings(crawl_listing_files(spark, data_dir)), batch)
+    return transport.read(spark, batch)
 
 
 def publish_listing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,3 +112,10 @@ def publish_listing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_refetch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages fetched successfully more than once, and whether their body changed."""
     return crawl.refetch_drift(read_table(spark, data_dir, "crawled_pages"))
+
+
+def live_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl again from the seed addresses alone, with the stored fetch log answering for the web."""
+    web = read_table(spark, data_dir, "crawled_pages")
+    seeds = web.where((F.col("kind") == "index") & F.col("url").rlike(crawl.SEED_URL_PATTERN)).select("url")
+    return crawl_from_seeds(seeds, partial(stored_answers, fetch_log=web), run_folder(spark, "live-crawl"))

@@ -1,11 +1,9 @@
 """Live fetching of pages and pictures, for crawls that run against the web.
 
 The stored fetch logs (``crawled_pages``, ``picture_fetches``) are the
-normal input of the jobs; this module produces rows of the same shape by
-calling a fetcher inside tasks.  URLs are spread by host hash so that each
-task talks to few hosts, and every body is written once (the caller
-should persist the result as a table before splitting it into accepted
-and rejected rows, because a second action would fetch again).
+normal input of the jobs; this module answers the same URLs by calling a
+fetcher inside tasks.  The caller should write the result as a table
+before using it, because a second action would fetch again.
 """
 
 from __future__ import annotations
@@ -13,23 +11,26 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 FETCH_SCHEMA = "url string, status int, content binary, error string, fetched_at timestamp"
 
 Fetcher = Callable[[str], tuple]
 
 
-def http_fetcher(headers: dict | None = None, timeout: float = 20.0) -> Fetcher:
+def http_fetcher(headers: dict | None = None, cookie: str | None = None, timeout: float = 20.0) -> Fetcher:
     """A fetcher using the standard library: ``url -> (status, body, error)``.
 
-    Bodies are read whole; network failures give a null status.
+    ``headers`` and ``cookie`` go with every request.  Bodies are read
+    whole; network failures give a null status.
     """
+    sent = dict(headers or {}) | ({"Cookie": cookie} if cookie else {})
+
     def fetch(url: str) -> tuple:
         import urllib.error
         import urllib.request
 
-        request = urllib.request.Request(url, headers=headers or {})
+        request = urllib.request.Request(url, headers=sent)
         try:
             with urllib.request.urlopen(request, timeout=timeout) as response:
                 return response.status, response.read(), None
@@ -46,6 +47,7 @@ def fetch_urls(urls: DataFrame, fetcher: Fetcher, partitions: int | None = None)
 
     URLs are spread over ``partitions`` tasks one by one, as a crawl often
     has a single host; a lower number of tasks is gentler to that host.
+    A fetcher that raises gives a row with the error and a null status.
     """
     from ..session import ship_package
 
@@ -56,8 +58,29 @@ def fetch_urls(urls: DataFrame, fetcher: Fetcher, partitions: int | None = None)
         for pdf in batches:
             rows = []
             for url in pdf["url"]:
-                status, body, error = fetcher(url)
+                try:
+                    status, body, error = fetcher(url)
+                except Exception as failure:
+                    status, body, error = None, None, type(failure).__name__
                 rows.append((url, status, body, error, pd.Timestamp.now(tz="UTC")))
-            yield pd.DataFrame(rows, columns=["url", "status", "content", "error", "fetched_at"])
+            found = pd.DataFrame(rows, columns=["url", "status", "content", "error", "fetched_at"])
+            yield found.astype({"status": "Int32"})
 
     return urls.select("url").repartition(n, "url").mapInPandas(run, FETCH_SCHEMA)
+
+
+def stored_answers(urls: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """Answers to every row's ``url`` from a stored fetch log, as ``fetch_urls`` returns them.
+
+    A URL is answered with its latest fetch (``fetched_at``, then
+    ``page_id``), one that the log lacks with status 404.  The latest fetch
+    is found without the bodies; only bodies of the asked URLs are joined.
+    """
+    latest = fetch_log.groupBy("url").agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
+    asked = urls.select("url").join(latest, "url", "left")
+    bodies = fetch_log.select("page_id", "status", "content", "error", "fetched_at")
+    known = F.col("page_id").isNotNull()
+    return asked.join(bodies, "page_id", "left").select(
+        "url", F.when(known, F.col("status")).otherwise(404).cast("int").alias("status"), "content",
+        F.when(known, F.col("error")).otherwise("404 Not Found").alias("error"),
+        F.coalesce("fetched_at", F.current_timestamp()).alias("fetched_at"))
