@@ -69,7 +69,7 @@ def _cosines(p: np.ndarray, o: np.ndarray, o_norm: np.ndarray) -> np.ndarray:
 
 
 def _top_pairs(objects: pd.DataFrame, probes: pd.DataFrame, k: int | None, floor: float,
-               exclude_same_estate: bool) -> pd.DataFrame:
+               exclude_same_estate: bool, as_of: bool = False) -> pd.DataFrame:
     """Best pairs per probe of one block: certainty >= floor, at most k per probe."""
     if objects.empty or probes.empty:
         return pd.DataFrame({"probe_id": pd.Series(dtype="int64"), "object_id": pd.Series(dtype="int64"),
@@ -82,6 +82,8 @@ def _top_pairs(objects: pd.DataFrame, probes: pd.DataFrame, k: int | None, floor
     _, estate_rank = np.unique(estates.astype(str), return_inverse=True)
     probe_ids = probes["probe_id"].to_numpy(np.int64)
     probe_estates = probes["estate_id"].to_numpy(object) if exclude_same_estate else None
+    arrived = objects["published_at"].to_numpy() if as_of else None
+    asked = probes["submitted_at"].to_numpy() if as_of else None
     out_p, out_o, out_c = [], [], []
     for start in range(0, len(probes), _SCORE_ROWS):
         p = _stack(probes["vector"].iloc[start:start + _SCORE_ROWS])
@@ -91,6 +93,8 @@ def _top_pairs(objects: pd.DataFrame, probes: pd.DataFrame, k: int | None, floor
             keep = row >= floor
             if exclude_same_estate:
                 keep &= estates != probe_estates[start + r]
+            if as_of:
+                keep &= arrived <= asked[start + r]
             idx = np.flatnonzero(keep)
             if idx.size == 0:
                 continue
@@ -180,25 +184,29 @@ def _fresh(df: DataFrame, cols: list[str]) -> DataFrame:
 def score_pairs(objects: DataFrame, probes: DataFrame, k: int | None, floor: float,
                 exclude_same_estate: bool = False, group_key: str | None = None,
                 objects_per_block: int = OBJECTS_PER_BLOCK,
-                probes_per_chunk: int = PROBES_PER_CHUNK) -> DataFrame:
+                probes_per_chunk: int = PROBES_PER_CHUNK, as_of: bool = False) -> DataFrame:
     """Candidate pairs: per probe and block, the k best objects at or above the floor.
 
     ``objects`` holds ``object_id, estate_id, vector`` and ``probes``
     ``probe_id, vector`` (plus ``estate_id`` when pairs of the same
     listing are excluded, and ``group_key`` when search is limited to
-    cells).  ``k=None`` keeps every pair at or above the floor.
+    cells).  ``k=None`` keeps every pair at or above the floor.  With
+    ``as_of``, a probe meets only objects whose ``published_at`` is not
+    after its ``submitted_at``.
     """
     ship_package(objects.sparkSession)
-    probe_cols = ["probe_id", "vector"] + (["estate_id"] if exclude_same_estate else [])
+    object_cols = ["object_id", "estate_id", "vector"] + (["published_at"] if as_of else [])
+    probe_cols = ["probe_id", "vector"] + (["estate_id"] if exclude_same_estate else []) \
+        + (["submitted_at"] if as_of else [])
     extra = [group_key] if group_key else []
     # Fresh aliases keep the two sides apart when both derive from one table
     # (as in the self-search of near duplicates).
-    objs, prbs, keys = _blocked(_fresh(objects, ["object_id", "estate_id", "vector", *extra]),
+    objs, prbs, keys = _blocked(_fresh(objects, object_cols + extra),
                                 _fresh(probes, probe_cols + extra),
                                 objects_per_block, probes_per_chunk, group_key)
 
     def kernel(o: pd.DataFrame, p: pd.DataFrame) -> pd.DataFrame:
-        return _top_pairs(o, p, k, floor, exclude_same_estate)
+        return _top_pairs(o, p, k, floor, exclude_same_estate, as_of)
 
     return objs.groupBy(*keys).cogroup(prbs.groupBy(*keys)).applyInPandas(kernel, HIT_SCHEMA)
 
@@ -243,6 +251,41 @@ def search_top_k(index: DataFrame, probes: DataFrame, k: int = TOP_K, floor: flo
     return rank_hits(pairs, k).select("probe_id", "rank", "object_id", "estate_id", "certainty")
 
 
+def search_as_of(index: DataFrame, arrivals: DataFrame, probes: DataFrame, k: int = TOP_K,
+                 floor: float = TOP_K_FLOOR, dim: int = DEFAULT_DIMENSION, **blocking) -> DataFrame:
+    """``search_top_k`` over the objects that had arrived when each probe was submitted.
+
+    ``arrivals`` holds ``object_id, published_at``, ``probes`` also ``submitted_at``.
+    """
+    def micros(name: str):
+        return F.unix_micros(F.col(name).cast("timestamp")).alias(name)
+
+    usable = probes.where(vector_verdict(F.col("vector"), dim) == "ok") \
+        .select("probe_id", "vector", micros("submitted_at"))
+    objects = searchable_objects(index).join(arrivals.select("object_id", micros("published_at")), "object_id")
+    pairs = score_pairs(objects, usable, k, floor, as_of=True, **blocking)
+    return rank_hits(pairs, k).select("probe_id", "rank", "object_id", "estate_id", "certainty")
+
+
+def count_arrived(arrivals: DataFrame, probes: DataFrame) -> DataFrame:
+    """``probe_id, indexed``: how many objects had arrived when each probe was submitted.
+
+    Arrivals are counted per instant, then added up within each minute; only
+    the totals per minute meet in one ordered sum.
+    """
+    instants = arrivals.groupBy(F.col("published_at").alias("at")).agg(F.count(F.lit(1)).alias("n"))
+    events = instants.withColumn("probe_id", F.lit(None).cast("long")).unionByName(
+        probes.select(F.col("submitted_at").alias("at"), F.lit(0).cast("long").alias("n"), "probe_id")) \
+        .withColumn("minute", F.date_trunc("minute", "at"))
+    earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    before = events.groupBy("minute").agg(F.sum("n").alias("total")) \
+        .select("minute", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
+    # A range frame counts arrivals of the probe's own instant too.
+    so_far = Window.partitionBy("minute").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return events.withColumn("within", F.sum("n").over(so_far)).where("probe_id is not null") \
+        .join(before, "minute").select("probe_id", (F.col("before") + F.col("within")).alias("indexed"))
+
+
 def search_threshold(index: DataFrame, probes: DataFrame, floor: float = THRESHOLD_FLOOR,
                      limit: int | None = DEFAULT_LIMIT, dim: int = DEFAULT_DIMENSION,
                      **blocking) -> DataFrame:

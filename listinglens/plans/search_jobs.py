@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..operators import search
+from ..operators import index as index_ops, search
+from ..session import read_table, run_folder
 from . import common
 
 
@@ -57,3 +58,37 @@ def session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per search session: probes, usable probes, top-10 hits shown, picks and listings picked."""
     picked = search.select_hits(common.selections(spark, data_dir), common.hydrated_hits(spark, data_dir))
     return search.session_activity(common.probes(spark, data_dir), common.top_k_hits(spark, data_dir), picked)
+
+
+def search_growing_index(spark: SparkSession, data_dir: str, batches: int = 4, k: int = search.TOP_K,
+                         floor: float = search.TOP_K_FLOOR) -> DataFrame:
+    """Answer every probe from the index as it stood when the probe was submitted.
+
+    The index starts empty and takes the feed in ``batches`` spans of publishing
+    time.  After each append the probes of that span are searched, so every
+    probe is scored once; within the span, objects published after a probe
+    don't count for it.
+    """
+    folder = run_folder(spark, "growing-index")
+    index_path, probes = f"{folder}/index", common.probes(spark, data_dir)
+    index_ops.create_index(spark, index_path, index_ops.index_spec(common.encoder_name(spark, data_dir)))
+    messages = common.ok_messages(spark, data_dir)
+    shares = [i / batches for i in range(1, batches)]
+    cuts = messages.agg(F.percentile_approx(F.unix_micros("published_at"), shares or [0.5])).first()[0] or []
+    cuts = sorted(set(cuts)) if shares else []
+
+    def span(time: str):
+        """Number of the span that holds a time: how many cuts lie before it."""
+        return sum((F.when(F.unix_micros(time) > cut, 1).otherwise(0) for cut in cuts), F.lit(0)).cast("int")
+
+    arrivals = messages.select(F.col("msg_offset").alias("object_id"), "published_at", span("published_at").alias("span"))
+    common.build_index(spark, data_dir).join(arrivals, "object_id").write.partitionBy("span").parquet(f"{folder}/arriving")
+    arriving = spark.read.parquet(f"{folder}/arriving")
+    for number in range(len(cuts) + 1):
+        index_ops.append_batch(arriving.where(F.col("span") == number), index_path, number)
+        search.search_as_of(index_ops.current_index(spark, index_path), arriving,
+                            probes.where(span("submitted_at") == number), k, floor) \
+            .write.parquet(f"{folder}/hits/span={number}")
+    hits = spark.read.parquet(f"{folder}/hits").drop("span")
+    return hits.join(search.count_arrived(arriving, probes), "probe_id").select(
+        "probe_id", "rank", "object_id", "estate_id", "certainty", "indexed")
