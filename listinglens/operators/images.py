@@ -2,38 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.functions import pandas_udf
 
 from ..functions.binary import picture_format
 
 
-def latest_attempts(fetches: DataFrame) -> DataFrame:
+# Turns picture bytes into those of a target format, "jpeg" or "png"; raises for unreadable ones.
+Codec = Callable[[bytes, str], bytes]
+
+
+def latest_attempts(fetches: DataFrame, with_content: bool = False) -> DataFrame:
     """One row per distinct url from its latest attempt (fetched_at, then fetch_id).
 
     Adds ``format`` (picture signature of the body), ``attempts`` and
     ``earlier_picture`` (an earlier attempt had a picture body).  The
     aggregation is partial per task, so a URL tried many times never
-    gathers its attempts in one place.
+    gathers its attempts in one place.  Bodies are left out of the shuffle
+    unless ``with_content`` asks for them.
     """
     tried = fetches.select(
         "url", "fetch_id", "fetched_at", "http_status", "content",
         picture_format(F.col("content")).alias("format"))
     order = F.struct("fetched_at", "fetch_id")
+    body = ["content"] if with_content else []
     latest = tried.groupBy("url").agg(
-        F.max_by(F.struct("fetch_id", "http_status", "format", "content"), order).alias("_l"),
+        F.max_by(F.struct("fetch_id", "http_status", "format", *body), order).alias("_l"),
         F.count(F.lit(1)).alias("attempts"),
         F.sum(F.when(F.col("format").isNull(), 1).otherwise(0)).alias("failed_attempts"),
     )
     return latest.select(
         "url", "_l.fetch_id", "_l.http_status", "_l.format",
-        F.when(F.col("_l.format").isNotNull(), F.col("_l.content")).alias("content"),
+        *[F.when(F.col("_l.format").isNotNull(), F.col(f"_l.{c}")).alias(c) for c in body],
         "attempts", "failed_attempts",
     )
 
 
 def fetch_images(fetches: DataFrame) -> DataFrame:
     """Picture bytes per URL from its latest attempt; null unless the body is a picture."""
-    return latest_attempts(fetches).select("url", "fetch_id", "format", "content", "attempts")
+    return latest_attempts(fetches, with_content=True).select("url", "fetch_id", "format", "content", "attempts")
 
 
 def picture_fetch_health(fetches: DataFrame) -> DataFrame:
@@ -68,61 +78,49 @@ def resolve_probe_pictures(probes: DataFrame, pictures: DataFrame) -> DataFrame:
 
 # --- transcoding -------------------------------------------------------------
 
-def _pillow():
-    try:
-        from PIL import Image
-        return Image
-    except ImportError:
-        return None
+def pillow_codec() -> Codec:
+    """A codec that uses Pillow; fails where Pillow isn't installed.
+
+    Alpha and palette pictures are flattened to RGB for JPEG.
+    """
+    import PIL.Image
+
+    def convert(body: bytes, target: str) -> bytes:
+        import io
+
+        picture, saved = PIL.Image.open(io.BytesIO(body)), io.BytesIO()
+        if target == "jpeg" and picture.mode not in ("RGB", "L"):
+            picture = picture.convert("RGB")
+        picture.save(saved, format=target.upper())
+        return saved.getvalue()
+
+    return convert
 
 
-def transcode_images(df: DataFrame, column: str, target: str = "jpeg",
-                     as_base64: bool = False, out: str | None = None) -> DataFrame:
-    """Re-encode the picture bytes in ``column`` as JPEG or PNG.
+def transcode_images(df: DataFrame, column: str, target: str = "jpeg", as_base64: bool = False,
+                     out: str | None = None, codec: Codec | None = None) -> DataFrame:
+    """Re-encode the picture bytes in ``column`` as JPEG or PNG with ``codec``.
 
-    With Pillow installed, each Arrow batch is decoded, converted to a
-    colour mode the target format can hold (alpha and palette pictures
-    are flattened to RGB for JPEG) and saved; pictures that fail become
-    null.  Without a codec, bytes are kept as fetched.  ``as_base64``
-    returns one-line base64 text instead of bytes.
+    Pictures that the codec can't read become null.  Without a codec, bytes
+    are kept as fetched.  ``as_base64`` returns one-line base64 text instead
+    of bytes.
     """
-    out = out or column
-    image_module = _pillow()
-    if image_module is None:
-        converted = F.col(column)
-    else:
-        converted = _pillow_udf(target)(F.col(column))
+    converted = _converter(codec, target)(F.col(column)) if codec else F.col(column)
     if as_base64:
         from ..functions.binary import base64_line
         converted = base64_line(converted)
-    return df.withColumn(out, converted)
-
-
-def _pillow_udf(target: str):
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
+    return df.withColumn(out or column, converted)
 
-    fmt = "JPEG" if target == "jpeg" else "PNG"
 
+def _converter(codec: Codec, target: str):
     @pandas_udf("binary")
-    def convert(blobs: pd.Series) -> pd.Series:
-        import io
-
-        from PIL import Image
-
-        def one(b):
-            if b is None:
-                return None
+    def convert(bodies: pd.Series) -> pd.Series:
+        def one(body):
             try:
-                img = Image.open(io.BytesIO(b))
-                if fmt == "JPEG" and img.mode not in ("RGB", "L"):
-                    img = img.convert("RGB")
-                buf = io.BytesIO()
-                img.save(buf, format=fmt)
-                return buf.getvalue()
+                return None if body is None else codec(bytes(body), target)
             except Exception:
                 return None
-        return blobs.map(one)
+        return bodies.map(one)
 
     return convert
 
@@ -132,8 +130,8 @@ def cover_url(image_urls: Column) -> Column:
     return F.get(image_urls, 0)
 
 
-def attach_cover(listings: DataFrame, pictures: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Add ``cover_url``, ``has_image`` and ``image`` (the cover as JPEG) to listings.
+def attach_cover(listings: DataFrame, pictures: DataFrame, codec: Codec | None = None) -> DataFrame:
+    """Add ``cover_url``, ``has_image`` and ``image`` (the cover, as JPEG with a codec) to listings.
 
     Only the first URL is looked up; a listing whose cover is missing or
     failed keeps its row with a null image.  The join on the cover URL is
@@ -144,5 +142,4 @@ def attach_cover(listings: DataFrame, pictures: DataFrame, keep: list[str] | Non
     with_url = listings.withColumn("cover_url", cover_url(F.col("image_urls")))
     joined = with_url.join(covers, "cover_url", "left")
     joined = joined.withColumn("has_image", F.col("image").isNotNull())
-    joined = transcode_images(joined, "image", "jpeg")
-    return joined
+    return transcode_images(joined, "image", "jpeg", codec=codec)

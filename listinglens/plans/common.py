@@ -37,6 +37,11 @@ def pictures(spark: SparkSession, data_dir: str) -> DataFrame:
     return images.fetch_images(read_table(spark, data_dir, "picture_fetches"))
 
 
+def picture_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``pictures``, without the bodies: ``format`` tells where a picture exists."""
+    return images.latest_attempts(read_table(spark, data_dir, "picture_fetches"))
+
+
 def probes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "probe_requests")
 

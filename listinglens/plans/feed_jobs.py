@@ -43,7 +43,7 @@ def picture_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_probe_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return images.resolve_probe_pictures(common.probes(spark, data_dir), common.pictures(spark, data_dir))
+    return images.resolve_probe_pictures(common.probes(spark, data_dir), common.picture_outcomes(spark, data_dir))
 
 
 def attach_cover(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,5 +18,5 @@ def audit_listing_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each listing got from crawl to feed, index and picture store."""
     return reports.audit_listing_stages(
         crawl_jobs.crawl_listing_files(spark, data_dir), common.decoded_feed(spark, data_dir),
-        common.index(spark, data_dir), common.pictures(spark, data_dir),
+        common.index(spark, data_dir), common.picture_outcomes(spark, data_dir),
         read_table(spark, data_dir, "gallery_objects"))

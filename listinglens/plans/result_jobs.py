@@ -56,21 +56,14 @@ def threshold_search_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return exported.select("probe_id", "rank", "title", "price", "has_image", "caption", "file_name")
 
 
-def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The picture store the gallery reader builds from the whole feed."""
-    def build():
-        slots = gallery.select_gallery(common.ok_messages(spark, data_dir), common.pictures(spark, data_dir),
-                                       with_content=True)
-        return gallery.current_objects(gallery.gallery_writes(slots))
-
-    return materialise(spark, ("archive", data_dir), build)
-
-
 def picture_search_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pick's hit with the stored pictures of its listing (exact id, slots 0-2)."""
     picked = common.picked_hits(spark, data_dir)
-    store = _archive(spark, data_dir).where(F.col("slot").between(0, gallery.GALLERY_SIZE - 1)).select(
-        "estate_id", "slot", "object_key")
+    delivered = common.ok_messages(spark, data_dir).join(
+        picked.select(F.col("estate_id").alias("id")), "id", "left_semi")
+    slots = gallery.select_gallery(delivered, common.picture_outcomes(spark, data_dir))
+    store = gallery.newest_slots(slots).select(
+        "estate_id", "slot", gallery.object_key(F.col("estate_id"), F.col("slot")).alias("object_key"))
     return picked.join(store, "estate_id").select(
         "pick_id", "probe_id", "rank", "estate_id", "title", "price", "certainty", "slot", "object_key")
 

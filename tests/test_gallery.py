@@ -107,3 +107,15 @@ def test_compaction_keeps_objects(spark, tmp_dir):
     store.write(gallery.gallery_writes(second), 1)
     objects = sorted((r.slot, r.url, r.msg_offset) for r in store.objects(spark).collect())
     assert objects == [(0, "x", 9), (1, "b", 1), (2, "c", 1)]
+
+
+def test_a_codec_converts_and_unreadable_pictures_become_null(spark):
+    def codec(body, target):
+        if body == b"broken":
+            raise ValueError("not a picture")
+        return target.encode() + b":" + body
+
+    rows = spark.createDataFrame([(1, b"a"), (2, b"broken"), (3, None)], "n int, body binary")
+    got = {r.n: r.body and bytes(r.body) for r in images.transcode_images(rows, "body", "png", codec=codec).collect()}
+    assert got == {1: b"png:a", 2: None, 3: None}
+    assert images.transcode_images(rows, "body").exceptAll(rows).isEmpty()

@@ -1,7 +1,7 @@
 """Physical plans: Python only where it must run, and no cross products."""
 
 from listinglens.operators import crawl, messages, search
-from listinglens.plans import common
+from listinglens.plans import common, feed_jobs, gallery_jobs
 from listinglens.session import read_table
 
 
@@ -28,3 +28,12 @@ def test_search_has_no_cross_product(spark, sf001):
         plan = _plan(df)
         assert "FlatMapCoGroupsInPandas" in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_picture_bodies_stay_out_of_shuffles_that_do_not_return_them(spark, sf001):
+    for job in (gallery_jobs.select_gallery, gallery_jobs.skip_stored, gallery_jobs.stale_gallery_slots,
+                feed_jobs.picture_fetch_health, feed_jobs.resolve_probe_pictures):
+        # "content" may be read for its signature, but no aggregate or join carries it.
+        carried = [line for line in _plan(job(spark, sf001)).splitlines()
+                   if "max_by" in line and "content" in line]
+        assert not carried, job.__name__
