@@ -1,17 +1,16 @@
-"""License notices in documents by conditional compression.
+"""License notices in documents by known wordings.
 
-A text block that repeats a license's wording compresses far better when
-the compressor already knows that wording.  Candidate blocks are compressed
-with each template as a raw Zstandard dictionary, templates are ranked by
-how much they save, and the best are confirmed by the exact words that
-differ.
+The words of a text are aligned with those of each template, whatever lines,
+sentences or comment marks they are spread over.  A passage that holds most
+of a template's words in their order is a notice.  How much better it
+compresses when the compressor already knows the template says how closely
+it repeats that wording.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
@@ -21,6 +20,11 @@ from .tables import python_ready
 # Usual notices by SPDX-like name, as their licenses word them.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
+    ("BSD", "Released under the BSD License."),
+    ("Apache-2.0", "Released under the Apache License."),
+    ("GPL", "Released under the GNU General Public License."),
+    ("MPL-2.0", "Released under the Mozilla Public License."),
+    ("CC-BY", "Licensed under CC BY 4.0."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files, to deal in the Software without restriction"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -35,78 +39,128 @@ TEMPLATES = (
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 )
 
-TRIGGER = re.compile(r"licen[sc]|copyright|permission is|redistribut|©", re.IGNORECASE)
-BLOCK_END = re.compile(r"\n|(?<=[.!?])\s+(?=[A-Z])")
-REACH = 600
+# Words that tell licenses apart: a notice has all those of its template.
+NAMES = frozenset(("mit", "bsd", "apache", "gnu", "mozilla", "creative", "attribution", "cc", "nc"))
+
+TRIGGER = re.compile(r"licen[sc]|copyright|permission|redistribut|©", re.IGNORECASE)
 LEAST_SAVING = 0.25
 LEAST_WORDING = 0.8
-RANKED = 3
-_WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
+# What a word between two words of a template costs, against 1 for a word of the template.
+GAP = 0.25
+_WORD = re.compile(r"[A-Za-z0-9]+(?:\.[0-9]+)*")
 _VERSION = re.compile(r"[0-9.]+")
 
 
+def _key(word: str) -> str:
+    """Version numbers may differ, so they are all the same word."""
+    return "0" if _VERSION.fullmatch(word) else word
+
+
+class Template:
+    """A license's wording, prepared for alignment."""
+
+    def __init__(self, name: str, text: str):
+        import zstandard
+
+        self.name = name
+        self.words = [w.lower() for w in _WORD.findall(text)]
+        self.places: dict[str, list[int]] = {}
+        for i, word in enumerate(self.words):
+            self.places.setdefault(_key(word), []).insert(0, i)
+        self.names = NAMES.intersection(self.words)
+        # Words besides version numbers that a notice must have.
+        self.least = LEAST_WORDING * len(self.words) - len(self.places.get("0", ()))
+        self.compressor = zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
+            text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+
+    def passages(self, words: dict[str, list[int]]) -> list[list[tuple[int, int]]]:
+        """Pairs of places in the template and in the text for each passage with this wording.
+
+        ``words`` has the places of every word of the text.
+        """
+        if not self.names <= words.keys() or sum(len(p) for w, p in self.places.items() if w != "0" and w in words) < self.least:
+            return []
+        # The best chain that ends at each word of the template: its score as of text place 0, and its last link.
+        chains: list[tuple] = [(float("-inf"),)] * len(self.words)
+        found: list[tuple[float, int, int, tuple]] = []
+        for at, key in sorted((at, key) for key in self.places.keys() & words.keys() for at in words[key]):
+            for i in self.places[key]:
+                before = max(chains[:i], default=(float("-inf"),))
+                score = before[0] - GAP * (at - 1)
+                plain, names, start, link = before[1:] if score > 0 else (0, 0, at, ())
+                score = max(score, 0) + 1
+                plain, names = plain + (key != "0"), names + (key in self.names)
+                chain = (score + GAP * at, plain, names, start, (i, at, link))
+                chains[i] = max(chains[i], chain)
+                if plain < self.least or names < len(self.names):
+                    continue
+                if found and start <= found[-1][2]:
+                    if score <= found[-1][0]:
+                        continue
+                    found.pop()
+                found.append((score, start, at, chain[4]))
+        return [_links(last) for *_, last in found]
+
+
+def _links(link: tuple) -> list[tuple[int, int]]:
+    pairs = []
+    while link:
+        i, at, link = link
+        pairs.append((i, at))
+    return pairs[::-1]
+
+
 class Scanner:
-    """Compressors for every template; built once per task."""
+    """Every template, prepared once per task."""
 
     def __init__(self):
         import zstandard
 
         self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
-        self.known = [
-            (name, _WORD.findall(text.lower()), zstandard.ZstdCompressor(level=3, write_content_size=False,
-             dict_data=zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
-            for name, text in TEMPLATES]
+        self.templates = [Template(name, text) for name, text in TEMPLATES]
 
     def notices(self, text: str) -> list[tuple[str, int, int, float, list[str], list[str]]]:
         """License, start, end, saving, missing words and added words of every notice."""
-        found, done = [], 0
-        for trigger in TRIGGER.finditer(text):
-            if trigger.start() < done:
-                continue
-            start, end = _block(text, trigger.start(), done)
-            done = end
-            best = self._best(text[start:end])
-            if best:
-                found.append((best[0], start, end, *best[1:]))
-        return found
-
-    def _best(self, block: str) -> tuple[str, float, list[str], list[str]] | None:
-        raw = block.encode("utf-8", "surrogatepass")
-        size = len(self.plain.compress(raw))
-        ranked = sorted(((1 - len(c.compress(raw)) / size, i) for i, (_, _, c) in enumerate(self.known)), reverse=True)
-        words = _WORD.findall(block.lower())
-        for saving, i in ranked[:RANKED]:
-            name, template, _ = self.known[i]
-            if saving < LEAST_SAVING:
-                break
-            missing, added, shared = [], [], 0
-            for kind, a, b, c, d in SequenceMatcher(None, template, words, autojunk=False).get_opcodes():
-                if kind == "equal":
-                    shared += b - a
-                else:
-                    missing += template[a:b]
-                    added += words[c:d]
-            # Version numbers may differ; other wording may not, beyond a small share.
-            versions = sum(bool(_VERSION.fullmatch(w)) for w in missing)
-            if shared + versions >= LEAST_WORDING * len(template):
-                return name, saving, missing, added
-        return None
-
-
-def _block(text: str, at: int, floor: int) -> tuple[int, int]:
-    """The sentence or line around a place, at most ``REACH`` characters to either side."""
-    low = max(floor, at - REACH)
-    start = max([low, *(low + m.end() for m in BLOCK_END.finditer(text[low:at]))])
-    after = BLOCK_END.search(text, at, min(len(text), at + REACH))
-    return start, after.start() if after else min(len(text), at + REACH)
+        if not TRIGGER.search(text):
+            return []
+        spans = [m.span() for m in _WORD.finditer(text)]
+        words = [text[a:b].lower() for a, b in spans]
+        places: dict[str, list[int]] = {}
+        for at, word in enumerate(words):
+            places.setdefault(_key(word), []).append(at)
+        found = []
+        for template in self.templates:
+            for pairs in template.passages(places):
+                first, last = pairs[0][1], pairs[-1][1]
+                start, end = spans[first][0], spans[last][1]
+                end += text[end:end + 1] == "."
+                raw = text[start:end].encode("utf-8", "surrogatepass")
+                saving = 1 - len(template.compressor.compress(raw)) / len(self.plain.compress(raw))
+                same = [(i, at) for i, at in pairs if template.words[i] == words[at]]
+                kept, held = {i for i, _ in same}, {at for _, at in same}
+                found.append(({at for _, at in pairs}, (
+                    template.name, start, end, saving, [w for i, w in enumerate(template.words) if i not in kept],
+                    [words[at] for at in range(first, last + 1) if at not in held])))
+        return sorted(_told_apart(found), key=lambda notice: notice[1:3])
+
+
+def _told_apart(found: list[tuple[set[int], tuple]]) -> list[tuple]:
+    """Of notices that overlap, the one with most words of its template."""
+    taken: set[int] = set()
+    kept = []
+    for held, notice in sorted(found, key=lambda f: (-len(f[0]), -f[1][3])):
+        if notice[3] >= LEAST_SAVING and not taken & held:
+            kept.append(notice)
+            taken |= held
+    return kept
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every license notice in every whole text.
 
     Returns ``doc_id``, ``license``, ``start`` and ``end`` (code points),
-    ``saving`` (share of the compressed size that the template saves) and
-    the ``missing`` and ``added`` words against the template.
+    ``saving`` (share of the notice's compressed size that the template
+    saves) and the ``missing`` and ``added`` words against the template.
 
     Null and empty texts hold no notice.  Repeated notices and repeated rows
     are reported each; rows without an id have a null one.  An empty table

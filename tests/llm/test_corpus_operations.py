@@ -186,6 +186,20 @@ def test_licenses(spark, odd_docs, no_docs):
     assert license_scan.scan_licenses(odd_docs).count() == license_scan.scan_licenses(no_docs).count() == 0
 
 
+def test_licenses_wrapped_over_lines():
+    headers = {
+        "MIT": "# Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated "
+               "documentation files (the \"Software\"), to deal\n# in the Software without restriction, including",
+        "GPL": " * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General "
+               "Public License as published by\n * the Free Software Foundation, either version 3",
+        "BSD": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+               "following conditions\nare met:",
+        "Apache-2.0": "you may not use this file except in compliance with the License.\nYou may obtain a copy of the License at"}
+    scanner = license_scan.Scanner()
+    for name, header in headers.items():
+        assert [n[0] for n in scanner.notices(f"{prose(1, 30)}.\n{header}\n{prose(2, 30)}")] == [name]
+
+
 def test_mix_meets_targets(spark, no_docs):
     rng = random.Random(3)
     kinds = {"a": WORDS[:30], "b": WORDS[30:60]}
