@@ -43,7 +43,6 @@ TEMPLATES = (
 NAMES = frozenset(("mit", "bsd", "apache", "gnu", "mozilla", "creative", "attribution", "cc", "nc"))
 
 TRIGGER = re.compile(r"licen[sc]|copyright|permission|redistribut|©", re.IGNORECASE)
-LEAST_SAVING = 0.25
 LEAST_WORDING = 0.8
 # What a word between two words of a template costs, against 1 for a word of the template.
 GAP = 0.25
@@ -145,13 +144,14 @@ class Scanner:
 
 
 def _told_apart(found: list[tuple[set[int], tuple]]) -> list[tuple]:
-    """Of notices that overlap, the one with most words of its template."""
-    taken: set[int] = set()
-    kept = []
+    """The notices without those that a longer one includes, or one of the same license overlaps."""
+    kept: list[tuple] = []
+    by_word: dict[int, list[tuple[set[int], str]]] = {}
     for held, notice in sorted(found, key=lambda f: (-len(f[0]), -f[1][3])):
-        if notice[3] >= LEAST_SAVING and not taken & held:
+        if not any(held <= other or name == notice[0] for at in held for other, name in by_word.get(at, ())):
             kept.append(notice)
-            taken |= held
+            for at in held:
+                by_word.setdefault(at, []).append((held, notice[0]))
     return kept
 
 

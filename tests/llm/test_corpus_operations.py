@@ -200,6 +200,15 @@ def test_licenses_wrapped_over_lines():
         assert [n[0] for n in scanner.notices(f"{prose(1, 30)}.\n{header}\n{prose(2, 30)}")] == [name]
 
 
+def test_licenses_inside_sentences():
+    scanner = license_scan.Scanner()
+    text = f"The {prose(1, 12)} is released under the MIT License and {prose(2, 12)}."
+    assert [(n[0], text[n[1]:n[2]]) for n in scanner.notices(text)] == [("MIT", "released under the MIT License")]
+    both = "It is licensed under the MIT License or the Apache License, Version 2.0, as you like."
+    assert sorted(n[0] for n in scanner.notices(both)) == ["Apache-2.0", "MIT"]
+    assert [n[0] for n in scanner.notices("Licensed under CC BY-NC 4.0.")] == ["CC-BY-NC"]
+
+
 def test_mix_meets_targets(spark, no_docs):
     rng = random.Random(3)
     kinds = {"a": WORDS[:30], "b": WORDS[30:60]}
