@@ -78,9 +78,15 @@ def base_spans(text: Column) -> Column:
                F.filter(spans(text, PHONE, "phone"), lambda s: F.length(_digits(s["value"])).between(8, 15))))
 
 
-def _terms(text: Column) -> Column:
-    """Distinct words of letters only, lower-cased."""
-    return F.filter(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}@._-]+")), lambda w: w.rlike(r"^\p{L}{3,}$"))
+def _words(text: Column) -> Column:
+    """Runs of letters and digits outside e-mail addresses, lower-cased."""
+    open_text = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, EMAIL, " ")).otherwise(text)
+    return F.split(F.lower(open_text), r"[^\p{L}\p{N}]+")
+
+
+def _terms(words: Column) -> Column:
+    """Distinct words of letters only."""
+    return F.filter(F.array_distinct(words), lambda w: w.rlike(r"^\p{L}{3,}$"))
 
 
 def disclosing_terms(found: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -98,12 +104,12 @@ def disclosing_terms(found: DataFrame) -> tuple[DataFrame, DataFrame]:
         .withColumn("context", F.xxhash64("near"))
     contexts = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity")) \
         .where(F.col("n_entity") >= LEAST_CONTEXTS)
-    pairs = stored(near.select("entity", "context", F.explode(_terms(F.col("near"))).alias("term")).distinct()
+    pairs = stored(near.select("entity", "context", F.explode(_terms(_words(F.col("near")))).alias("term")).distinct()
                    .groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= LEAST_CONTEXTS)
                    .join(contexts, "entity"), "entity-terms")
     total = float(max(1, found.count()))
     # Documents by word, counted for every word: joining first would give a row for each use of a common word.
-    words = found.select("doc_id", F.explode(_terms(F.col("text"))).alias("term"))
+    words = found.select("doc_id", F.explode(_terms(_words(F.col("text")))).alias("term"))
     frequency = words.groupBy(F.xxhash64("term").alias("word")).agg(F.count("*").alias("n_term"))
     shared = F.log2(F.col("n_both") * total / (F.col("n_entity") * F.greatest("n_term", "n_both")))
     own = -F.log2(F.col("n_entity") / total)
@@ -131,8 +137,11 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     told = stored(holders.where("doc_id is not null").groupBy("doc_id").agg(
         F.collect_set("term").alias("terms"),
         F.collect_set(F.when(F.col("disclosure") >= REMOVE, F.col("term"))).alias("removed")), "documents-with-terms")
-    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}@._-])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}@_-])"))
-    terms = _where(F.col("terms").isNotNull(), spans(F.col("text"), F.coalesce(pattern, F.lit("$^")), "term"))
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    # Parts of an address belong to its own span.
+    terms = _where(F.col("terms").isNotNull(), F.filter(
+        spans(F.col("text"), F.coalesce(pattern, F.lit("$^")), "term"),
+        lambda t: ~F.exists("found", lambda s: (t["start"] < s["end"]) & (s["start"] < t["end"]))))
     every = found.join(told, "doc_id", "left").withColumn("found", F.concat("found", terms))
     return every.select("doc_id", "found", _replaced(F.col("text"), F.col("found"), F.col("removed")).alias("sanitised"))
 

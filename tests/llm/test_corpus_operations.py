@@ -245,6 +245,16 @@ def test_terms_that_occur_only_with_a_person_are_found(spark):
     assert told == {"zephyrine"} and not any("zephyrine" in r["sanitised"] for r in found)
 
 
+def test_terms_beside_punctuation_are_found(spark):
+    # An invented person.
+    rows = [(i, f"{prose(i, 12)} zephyrine {prose(i + 50, 3)} p.q@r.example {prose(i + 99, 12)}") for i in range(5)]
+    rows += [(5, "Signed by Zephyrine."), (6, "Signed by Anna-Zephyrine, z.zephyrine@r.example")]
+    rows += [(i, prose(i + 500, 60)) for i in range(7, 200)]
+    found = {r["doc_id"]: r for r in disclosure.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [s["value"] for i in (5, 6) for s in found[i]["found"]] == ["Zephyrine", "z.zephyrine@r.example", "Zephyrine"]
+    assert "ephyrine" not in found[5]["sanitised"] + found[6]["sanitised"]
+
+
 def test_classifiers_on_held_out_labels(spark, data_root, odd_docs, no_docs):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
