@@ -8,7 +8,9 @@ as a share of the entity's own information content.  A share of 1 means
 that the term occurs only together with the entity.  Terms above one
 threshold are generalised to a placeholder, above a higher one removed.
 
-A passage that many documents copy is one piece of evidence, not many.
+Few documents are weak evidence: in a single one, every rare word occurs only
+with the entity.  Scores are therefore lowered by the number of documents that
+support them, and documents that copy each other count as one there.
 """
 
 from __future__ import annotations
@@ -18,8 +20,13 @@ from pyspark.sql import Column, DataFrame, functions as F
 from .tables import stored
 
 GENERALISE, REMOVE = 0.8, 0.95
-LEAST_CONTEXTS = 3
-REACH = 80
+# A score that n documents support is lowered by this share / n^2: one document never
+# reaches GENERALISE, two can, and three can reach REMOVE.
+DOUBT = 0.25
+# Documents are copies if more than half of their sketches agree.  Among many copies each sketch
+# differs somewhere, so there the share of agreeing pairs counts, by the last bit of each sketch.
+SKETCHES, SHINGLE = 8, 2
+MANY, AGREEING = 4, 0.75
 
 # Possessive loops and the look-behinds keep matching linear; they don't change what matches.
 _MAIL = r"[A-Za-z0-9._%+-]"
@@ -89,6 +96,18 @@ def _terms(words: Column) -> Column:
     return F.filter(F.array_distinct(words), lambda w: w.rlike(r"^\p{L}{3,}$"))
 
 
+def _entity_documents(found: DataFrame) -> DataFrame:
+    """Entities, terms and sketches of every document that names an entity."""
+    entities = F.array_distinct(F.transform("found", lambda s: F.xxhash64(s["kind"], F.lower(s["value"]))))
+    naming = stored(found.where(F.size("found") > 0).select(entities.alias("entities"), _words(F.col("text")).alias("words")),
+                    "entity-documents")
+    shingles = F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - SHINGLE + 1, F.lit(1))),
+                           lambda i: F.xxhash64(F.slice("words", i, SHINGLE)))
+    hashed = naming.select("entities", _terms(F.col("words")).alias("terms"), shingles.alias("shingles"))
+    least = [F.array_min(F.transform("shingles", lambda s, k=k: F.hash(s, F.lit(k)))).alias(f"h{k}") for k in range(SKETCHES)]
+    return stored(hashed.select("entities", "terms", *least), "entity-sketches")
+
+
 def disclosing_terms(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Terms that reveal an entity, and the documents that hold them.
 
@@ -96,25 +115,28 @@ def disclosing_terms(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``term`` with its greatest ``disclosure`` (0 to 1), and ``doc_id`` with
     ``term``.
     """
-    one = found.where(F.size("found") > 0).select("text", F.explode("found").alias("s"))
-    # Words next to the entity; the outermost ones may be cut and are left out.
-    before = F.regexp_replace(F.expr(f"substring(text, greatest(s.start - {REACH}, 0) + 1, least(s.start, {REACH}))"), r"^\S*", "")
-    after = F.regexp_replace(F.expr(f"substring(text, s.end + 1, {REACH})"), r"\S*$", "")
-    near = one.select(F.concat_ws(":", "s.kind", F.lower("s.value")).alias("entity"), F.concat_ws(" ", before, after).alias("near")) \
-        .withColumn("context", F.xxhash64("near"))
-    contexts = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity")) \
-        .where(F.col("n_entity") >= LEAST_CONTEXTS)
-    pairs = stored(near.select("entity", "context", F.explode(_terms(_words(F.col("near")))).alias("term")).distinct()
-                   .groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= LEAST_CONTEXTS)
-                   .join(contexts, "entity"), "entity-terms")
+    naming = _entity_documents(found)
+    sketches = [f"h{k}" for k in range(SKETCHES)]
+    named = naming.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
+    n = F.count("*")
+    differing = sum((F.min(h) < F.max(h)).cast("int") for h in sketches)
+    odd = [F.sum(F.col(h).bitwiseAND(1)).cast("double") for h in sketches]
+    agreeing = sum(o * (o - 1) + (n - o) * (n - o - 1) for o in odd) / SKETCHES
+    unlike = (differing >= SKETCHES // 2) & ((n < MANY) | (agreeing <= AGREEING * n * (n - 1)))
+    # A pair in one document can't reach the threshold.
+    pairs = stored(naming.select("terms", *sketches, F.explode("entities").alias("entity"))
+                   .select("entity", *sketches, F.explode("terms").alias("term")).groupBy("entity", "term")
+                   .agg(n.alias("n_both"), unlike.alias("unlike")).where("n_both > 1 and unlike").drop("unlike")
+                   .join(named, "entity"), "entity-terms")
     total = float(max(1, found.count()))
     # Documents by word, counted for every word: joining first would give a row for each use of a common word.
     words = found.select("doc_id", F.explode(_terms(_words(F.col("text")))).alias("term"))
     frequency = words.groupBy(F.xxhash64("term").alias("word")).agg(F.count("*").alias("n_term"))
-    shared = F.log2(F.col("n_both") * total / (F.col("n_entity") * F.greatest("n_term", "n_both")))
+    shared = F.log2(F.col("n_both") * total / (F.col("n_entity") * F.col("n_term")))
     own = -F.log2(F.col("n_entity") / total)
+    support = 1 - DOUBT / (F.col("n_both") * F.col("n_both"))
     terms = stored(pairs.join(frequency, F.xxhash64("term") == F.col("word")).where(own > 0).groupBy("term")
-                   .agg(F.max(shared / own).alias("disclosure")).where(F.col("disclosure") >= GENERALISE), "disclosing-terms")
+                   .agg(F.max(shared / own * support).alias("disclosure")).where(F.col("disclosure") >= GENERALISE), "disclosing-terms")
     return terms, words.join(terms, "term")
 
 

@@ -255,6 +255,19 @@ def test_terms_beside_punctuation_are_found(spark):
     assert "ephyrine" not in found[5]["sanitised"] + found[6]["sanitised"]
 
 
+def test_terms_anywhere_in_the_text_are_found(spark):
+    # Invented people: one named far from the address, one in a fixed signature, one in two documents only.
+    rows = [(i, f"Zephyrine {prose(i, 60)} p.q@r.example") for i in range(4)]
+    rows += [(i, f"{prose(i, 60)} Quillon q@r.example") for i in range(4, 12)]
+    rows += [(i, f"Ysolde {prose(i, 60)} y@r.example") for i in range(12, 14)]
+    # Copies of one text say no more than the text does.
+    rows += [(i, f"Wendeline {prose(14, 60)} w@r.example") for i in range(14, 20)]
+    rows += [(i, prose(i + 500, 60)) for i in range(20, 300)]
+    found = disclosure.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    told = {(r["doc_id"], s["value"]) for r in found for s in r["found"] if s["kind"] == "term"}
+    assert told == {(i, "Zephyrine" if i < 4 else "Quillon" if i < 12 else "Ysolde") for i in range(14)}
+
+
 def test_classifiers_on_held_out_labels(spark, data_root, odd_docs, no_docs):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
