@@ -10,11 +10,15 @@ document's rate follows from its own posterior and that history.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from .tables import stored
 
+# Words kept for each domain, and how much likelier than elsewhere they are there at least.
 LEXICON = 2_000
+LEAST_RATIO = 2.0
 LEAST_DOCUMENTS = 2
 # Texts count as this many independent words, so that posteriors stay soft.
 EFFECTIVE_WORDS = 2.0
@@ -29,8 +33,9 @@ def _words(text: Column) -> Column:
 def train_domains(labelled: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     """Word weights and priors of each domain from ``text`` and ``domain``.
 
-    The ``LEXICON`` words that most documents hold are kept, with the log
-    share of each domain's documents that hold them.
+    The ``LEXICON`` most telling words of every domain are kept, so that small
+    domains have theirs too, with the log share of each domain's documents
+    that hold them.
     """
     sizes = {r["domain"]: r["count"] for r in labelled.where("domain is not null").groupBy("domain").count().collect()}
     domains = sorted(sizes)
@@ -40,9 +45,18 @@ def train_domains(labelled: DataFrame) -> tuple[DataFrame, dict[str, float]]:
         .where("word <> ''")
     counts = held.groupBy("word").agg(F.count("*").alias("docs"), *(
         F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(domains)))
-    weights = [F.log((F.col(f"n{i}") + 0.5) / (sizes[d] + 1.0)).alias(f"w{i}") for i, d in enumerate(domains)]
-    lexicon = counts.where(F.col("docs") >= LEAST_DOCUMENTS).orderBy(F.desc("docs"), "word").limit(LEXICON).select("word", *weights)
+    counts = stored(counts.where(F.col("docs") >= LEAST_DOCUMENTS), "domain-word-counts")
     total = sum(sizes.values())
+    # Where few documents are labelled, a word's share leans on its share over all domains.
+    overall = F.col("docs") / total
+    share = lambda n, size: (n + overall) / (size + 1.0)
+    telling = []
+    for i, d in enumerate(domains):
+        n = F.col(f"n{i}")
+        ratio = share(n, sizes[d]) / share(F.col("docs") - n, total - sizes[d])
+        telling.append(counts.where(ratio >= LEAST_RATIO).orderBy(F.desc(n * F.log(ratio)), "word").limit(LEXICON))
+    weights = [F.log(share(F.col(f"n{i}"), sizes[d])).alias(f"w{i}") for i, d in enumerate(domains)]
+    lexicon = reduce(DataFrame.unionAll, telling).dropDuplicates(["word"]).select("word", *weights)
     return stored(lexicon, "domain-words"), {d: sizes[d] / total for d in domains}
 
 
@@ -52,7 +66,7 @@ def posteriors(docs: DataFrame, lexicon: DataFrame, priors: dict[str, float], ke
     text = F.coalesce(F.col("text"), F.lit(""))
     # One word more than white-space runs; an empty text has no token.
     tokens = F.when(F.trim(text) == "", 0).otherwise(F.size(F.split(F.trim(text), r"\s+"))).cast("long")
-    # The lexicon has at most LEXICON rows, so each task can hold it.
+    # The lexicon has at most LEXICON rows per domain, so each task can hold it.
     found = docs.select(key, F.explode(_words(text)).alias("word")).join(F.broadcast(lexicon), "word").groupBy(key).agg(
         *(F.avg(f"w{i}").alias(f"m{i}") for i in range(len(domains))))
     both = docs.select(key, tokens.alias("tokens")).join(found, key, "left")

@@ -225,6 +225,16 @@ def test_mix_meets_targets(spark, no_docs):
     assert domain_mix.mix_domains(no_docs, docs).count() == 0
 
 
+def test_small_domains_keep_their_words(spark):
+    rng = random.Random(8)
+    shared = lambda: " ".join(f"{rng.choice(WORDS)}{rng.choice(WORDS)}" for _ in range(90))
+    rows = [(i, shared() + (" " + " ".join(rng.sample(WORDS[:9], 6)) if i < 8 else ""), "small" if i < 8 else "large")
+            for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    found = domain_mix.mix_domains(docs, docs).select("doc_id", F.col("posterior")["small"].alias("small")).toPandas()
+    assert ((found["small"] > 0.5) == (found["doc_id"] < 8)).all()
+
+
 def test_personal_data_spans_match_plain_patterns(spark, odd_docs, no_docs):
     # Invented addresses and numbers.
     text = "é😀 a.b@c.example_x@y.z 1.2.3.4.5.6.7.8 300.1.1.1 card 4539 5787 6362 1486 +49 (30) 123-4567 +1 x@y 12.3"
