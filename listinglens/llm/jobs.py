@@ -1,7 +1,7 @@
 """The corpus operations over a folder of tables.
 
 Every job takes ``(spark, data_dir)`` and reads ``documents`` and, where it
-needs them, ``labels`` and ``benchmark`` from Parquet tables of that name.
+needs them, ``labels``, ``benchmark`` and ``embeddings`` from Parquet tables of that name.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import read_table
 from . import (benchmark_leaks, chat_format, disclosure, domain_mix, exact_copies, hash_tree, license_scan, near_copies,
-               quality, toxicity)
+               quality, similar_vectors, toxicity)
 from .samples import fold, labelled_sample
 
 SHARDS = 16
@@ -101,3 +101,8 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations given as one row per turn, and read check values back."""
     records = chat_format.turn_records(conversations)
     return chat_format.format_digests(chat_format.format_records(records, "conv_id", "record"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embeddings that are nearly the same and have one label."""
+    return similar_vectors.similar_vectors(read_table(spark, data_dir, "embeddings"))
