@@ -22,10 +22,14 @@ _NEXT_NUMBER = (r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
 def is_json_object(text: Column) -> Column:
     """Whether the whole text is one JSON object.
 
-    The parser stops at the end of the first value, so the text is read as
-    the only element of an array that is followed by a closing mark: text
-    after the object breaks the array, adds an element or loses the mark.
+    The parser stops at the end of the first value, so the text is read inside a
+    wrapper that further text would break.  Text can be made to close one wrapper
+    and open it again, but not both an array and an object.
     """
+    return _only_element(text) & _only_member(text, "string").isNotNull()
+
+
+def _only_element(text: Column) -> Column:
     mark = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit('{"value":['), text, F.lit('],"mark":"'), mark, F.lit('"}'))
     parsed = F.from_json(wrapped, "value array<string>, mark string", _STRICT)
@@ -33,6 +37,10 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(whole, F.lit(False))
 
 
+def _only_member(text: Column, kind: str) -> Column:
+    return F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), f"value {kind}", _STRICT)["value"]
+
+
 def parse_object(value: Column, text_fields: list[str], array_fields: list[str],
                  map_fields: list[str]) -> tuple[Column, Column]:
     """``(fields, is_object)`` for message bytes.
@@ -44,11 +52,12 @@ def parse_object(value: Column, text_fields: list[str], array_fields: list[str],
     come back in quotes.
     """
     text = utf8_text(value)
-    schema = ", ".join([f"{name} variant" for name in text_fields]
-                       + [f"{name} array<string>" for name in array_fields]
-                       + [f"{name} map<string,string>" for name in map_fields])
+    schema = ", ".join([f"{name}: variant" for name in text_fields]
+                       + [f"{name}: array<string>" for name in array_fields]
+                       + [f"{name}: map<string,string>" for name in map_fields])
     quoted = F.regexp_replace(text, F.lit(_NEXT_NUMBER), F.lit('$1"$2"'))
-    return F.from_json(quoted, schema, _STRICT), is_json_object(text)
+    fields = _only_member(quoted, f"struct<{schema}>")
+    return fields, _only_element(text) & fields.isNotNull()
 
 
 def text_field(fields: Column, name: str) -> Column:

@@ -103,16 +103,19 @@ def rebuild_index(spark: SparkSession, objects: DataFrame, index_path: str, spec
     return read_version(spark, version)
 
 
-def append_batch(objects: DataFrame, index_path: str, batch_id: int) -> None:
+def append_batch(objects: DataFrame, index_path: str, batch_id: int, ids: tuple | None = None) -> None:
     """Append one batch of objects to the current index.
 
+    ``ids`` gives the smallest and largest ``object_id`` of the batch, where the
+    caller knows them; otherwise the batch is computed once more to find them.
+
     Writing a batch id again replaces that batch.  Objects that the index
     already holds from elsewhere, such as a rebuild from the whole feed,
     are not added again.
     """
     spark = objects.sparkSession
     version = current_version(spark, index_path)
-    low, high = objects.agg(F.min("object_id"), F.max("object_id")).first()
+    low, high = ids or objects.agg(F.min("object_id"), F.max("object_id")).first()
     held = version_batches(spark, version).where(
         (F.col("batch") != batch_id) & F.col("object_id").between(low, high)).select("object_id")
     objects.select(*INDEX_COLUMNS).join(held, "object_id", "left_anti") \

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import embedding, images, index as index_ops, messages
-from ..session import read_table
+from ..session import read_table, run_folder
 from . import common
 
 
@@ -15,7 +15,10 @@ def dedupe_landed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_messages(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
     """Every message with its decode status; rejected ones are kept raw in ``rejects_path``."""
-    decoded = common.decoded_feed(spark, data_dir)
+    folder = run_folder(spark, "decoded-feed")
+    raw = F.when(F.col("status") != messages.STATUS_OK, F.col("value"))
+    common.decoded_feed(spark, data_dir).withColumn("value", raw).drop("property_info", "msg_key").write.parquet(folder)
+    decoded = spark.read.parquet(folder)
     common.keep_rejects(spark, messages.feed_rejects(decoded), rejects_path)
     return decoded.select(
         "msg_offset", "status", "title", "price", "image_urls", "description", "id")

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 # Positions whose ranges are kept together, by one task.
@@ -56,6 +56,11 @@ class FirstSeen(StatefulProcessor):
         self.seen.update((starts.tolist(), ends.tolist()))
 
 
+def use_large_state(spark: SparkSession) -> None:
+    """Queries that this session starts from now on keep their state on disk, in RocksDB."""
+    spark.conf.set(STATE_STORE, _ROCKSDB)
+
+
 def first_seen(stream: DataFrame, offset_col: str = "msg_offset") -> DataFrame:
     """The first row of every position of ``stream``, whenever copies of it land.
 
@@ -63,7 +68,7 @@ def first_seen(stream: DataFrame, offset_col: str = "msg_offset") -> DataFrame:
     delivers nothing twice.  They need Spark's RocksDB state store, which is set for
     queries that this session starts from now on.
     """
-    stream.sparkSession.conf.set(STATE_STORE, _ROCKSDB)
+    use_large_state(stream.sparkSession)
     blocks = stream.withColumn("_block", F.floor(F.col(offset_col) / BLOCK))
     # Spark also starts the processor beside the driver, where shipped packages aren't on the path.
     this = sys.modules[__name__]

@@ -32,7 +32,8 @@ def test_status_and_fields(spark):
 
 def test_only_whole_objects_are_listings(spark):
     texts = ['{"id":"a"} oops', '{"id":"a"},{"id":"b"}', '{"id":"a"}]} oops', "{'id':'a'}", '{"id":01}',
-             '{"id":NaN}', '{1 :2,"id":"a"}', '{"id":"a",}', '{"id":"a","title":tru}', '"{"', "", ' {"id":"a"}\n']
+             '{"id":NaN}', '{1 :2,"id":"a"}', '{"id":"a",}', '{"id":"a","title":tru}', '"{"', "",
+             '{"id":"a"}],"x":[', '{"id":"a"},"x":{}', '{"id":"a"}],"value":["{}', ' {"id":"a"}\n']
     df = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "msg_offset long, value binary")
     out = {r.msg_offset: r.status for r in messages.decode_messages(df).collect()}
     assert [out[i] for i in range(len(texts))] == ["malformed"] * (len(texts) - 1) + ["ok"]
