@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-import os
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.binary import base64_bytes, base64_line
 from ..functions.text import safe_path_part
+from ..sinks.picture_files import write_picture_files
 from .images import transcode_images
 
+# File systems take names of up to 255 bytes; this leaves room for a suffix.
+MAX_NAME_BYTES = 200
+
 RESULT_SCHEMA = ("probe_id long, data struct<Get: struct<Estate: "
                  "array<struct<image: string, title: string, price: string>>>>")
 
 
 def result_documents(hits: DataFrame) -> DataFrame:
-    """One document per probe with hits: ``probe_id, hits, data`` (and ``body`` as JSON text).
+    """One document per probe with hits: ``probe_id, data``.
 
     ``hits`` holds ``probe_id, rank, title, price, image``; the document
     lists the hits in rank order with base64 pictures on one line.  Each
@@ -28,15 +29,18 @@ def result_documents(hits: DataFrame) -> DataFrame:
     estate = F.transform("es", lambda e: F.struct(e["image"].alias("image"), e["title"].alias("title"),
                                                   e["price"].alias("price")))
     data = F.struct(F.struct(estate.alias("Estate")).alias("Get")).alias("data")
-    docs = grouped.select("probe_id", F.size("es").alias("hits"), data)
-    return docs.withColumn("body", F.to_json(F.struct("data"), {"ignoreNullFields": "false"}))
+    return grouped.select("probe_id", data)
+
+
+def _body():
+    return F.to_json(F.struct("data"), {"ignoreNullFields": "false"}).alias("body")
 
 
 def write_results(hits: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Save one JSON document per probe (JSON Lines) and return the documents."""
-    docs = result_documents(hits)
-    docs.select("probe_id", "data").write.mode(mode).option("ignoreNullFields", "false").json(path)
-    return docs.select("probe_id", F.col("hits").cast("int").alias("hits"), "body")
+    """Save one JSON document per probe (JSON Lines) and return the documents as saved."""
+    result_documents(hits).write.mode(mode).option("ignoreNullFields", "false").json(path)
+    saved = hits.sparkSession.read.schema(RESULT_SCHEMA).json(path)
+    return saved.select("probe_id", F.size("data.Get.Estate").alias("hits"), _body())
 
 
 def read_results(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -56,56 +60,30 @@ def read_results(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
 
 
 def export_names(hits: DataFrame, clash_suffix=("probe_id", "rank"), scope=()) -> DataFrame:
-    """Captions and safe file names of exported hit pictures.
+    """Captions and safe, distinct file names of exported hit pictures.
 
     ``price_text`` is the price without '$'; the caption is ``title - $price_text``
     and the name ``title-price_text.png`` with path separators replaced.
-    Names used by more than one row (within ``scope``) get ``clash_suffix``
-    values appended; the clash count is a grouped count, not a window, so
-    a name shared by many rows never lands in one task.
+    The ``clash_suffix`` values are appended where several rows (within ``scope``)
+    have a name, where a name equals one that got a suffix, and where it was too
+    long and had to be cut.  Uses are counted in groups, not in a window, so a name
+    shared by many rows never lands in one task.
     """
     price_text = F.replace(F.col("price"), F.lit("$"), F.lit(""))
-    named = hits.withColumn("price_text", price_text).withColumn(
-        "caption", F.concat_ws("", F.col("title"), F.lit(" - $"), F.col("price_text"))).withColumn(
-        "_stem", safe_path_part(F.concat_ws("", F.col("title"), F.lit("-"), F.col("price_text"))))
-    counts = named.groupBy(*scope, "_stem").agg(F.count(F.lit(1)).alias("_uses"))
+    stem = safe_path_part(F.concat_ws("", F.col("title"), F.lit("-"), price_text))
+    too_long = F.octet_length(stem) > MAX_NAME_BYTES
     suffix = F.concat(*[F.concat(F.lit("-"), F.col(c).cast("string")) for c in clash_suffix])
-    named = named.join(counts, [*scope, "_stem"]).withColumn(
-        "file_name", F.when(F.col("_uses") > 1, F.concat(F.col("_stem"), suffix, F.lit(".png")))
-        .otherwise(F.concat(F.col("_stem"), F.lit(".png"))))
-    return named.drop("_stem", "_uses")
-
-
-def write_picture_files(rows: DataFrame, folder: str, name_col: str = "file_name",
-                        subfolder_col: str | None = None) -> DataFrame:
-    """Write each row's ``content`` to ``folder/<name>`` from the executors.
-
-    Returns ``name, bytes`` per written file.  Names are already safe
-    path parts; the folder is created when missing.
-    """
-    cols = [name_col, "content"] + ([subfolder_col] if subfolder_col else [])
-
-    def write(batches):
-        from pyarrow import fs as pafs
-
-        filesystem, base = pafs.FileSystem.from_uri(folder if "://" in folder else "file://" + os.path.abspath(folder))
-        for pdf in batches:
-            written = []
-            for row in pdf.itertuples(index=False):
-                name = getattr(row, name_col)
-                sub = str(getattr(row, subfolder_col)) if subfolder_col else ""
-                target_dir = f"{base}/{sub}" if sub else base
-                filesystem.create_dir(target_dir, recursive=True)
-                data = bytes(row.content)
-                with filesystem.open_output_stream(f"{target_dir}/{name}") as out:
-                    out.write(data)
-                written.append((name, len(data)))
-            yield pd.DataFrame(written, columns=["file_name", "bytes"])
-
-    from ..session import ship_package
-    ship_package(rows.sparkSession)
-    return rows.where(F.col("content").isNotNull()).select(*cols).mapInPandas(
-        write, "file_name string, bytes long")
+    named = hits.withColumns({
+        "price_text": price_text, "caption": F.concat_ws("", F.col("title"), F.lit(" - $"), price_text),
+        "_stem": F.when(too_long, F.substring(stem, 1, MAX_NAME_BYTES // 4)).otherwise(stem), "_cut": too_long})
+    key = [*scope, "_stem"]
+    uses = named.groupBy(*key).agg((F.count("*") > 1).alias("_shared"))
+    marked = named.join(uses, key).withColumn("_clash", F.col("_shared") | F.col("_cut"))
+    taken = marked.where("_clash").select(*scope, F.concat("_stem", suffix).alias("_stem"), F.lit(True).alias("_taken")).distinct()
+    clash = F.col("_clash") | F.col("_taken").isNotNull()
+    return marked.join(taken, key, "left").withColumn(
+        "file_name", F.concat("_stem", F.when(clash, suffix).otherwise(F.lit("")), F.lit(".png"))) \
+        .drop("_stem", "_cut", "_shared", "_clash", "_taken")
 
 
 def export_hit_images(hits: DataFrame, folder: str, scope=(), subfolder_col: str | None = None) -> DataFrame:
@@ -120,6 +98,7 @@ def export_hit_images(hits: DataFrame, folder: str, scope=(), subfolder_col: str
     pictures = transcode_images(named.withColumnRenamed("image", "content"), "content", "png")
     pictures.withColumn("has_image", F.col("content").isNotNull()).drop("content") \
         .write.mode("errorifexists").parquet(f"{folder}/manifest")
-    write_picture_files(pictures, f"{folder}/pictures", subfolder_col=subfolder_col) \
-        .write.format("noop").mode("overwrite").save()
+    if subfolder_col:
+        pictures = pictures.withColumn("file_name", F.concat_ws("/", F.col(subfolder_col).cast("string"), "file_name"))
+    write_picture_files(pictures, f"{folder}/pictures")
     return hits.sparkSession.read.parquet(f"{folder}/manifest")

@@ -57,6 +57,15 @@ def test_export_names_and_files(spark, tmp_dir):
     assert written == sorted(n for n, _ in names.values())
 
 
+def test_export_names_are_distinct_and_short(spark, tmp_dir):
+    # Made-up titles: one equals the name that a clash gives to another, one is too long for a file name.
+    rows = [(1, 1, "A", "1"), (1, 2, "A", "1"), (1, 3, "A", "1-1-1"), (1, 4, "Nhà phố " * 90, "5"), (1, 5, None, None), (1, 6, "B", "2")]
+    hits = spark.createDataFrame([(*r, bytearray(b"p")) for r in rows], "probe_id long, rank int, title string, price string, image binary")
+    names = {r["rank"]: r.file_name for r in results.export_hit_images(hits, f"{tmp_dir}/export").collect()}
+    assert names[6] == "B-2.png" and names[1] == "A-1-1-1.png"
+    assert sorted(os.listdir(f"{tmp_dir}/export/pictures")) == sorted(set(names.values())) and len(names) == 6
+
+
 def test_cell_search_defaults_recall_and_rows_moved(spark, sf001):
     index = common.index(spark, sf001)
     points = search.searchable_objects(index)

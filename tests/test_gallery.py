@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from listinglens.operators import gallery, images
+from listinglens.plans import gallery_jobs
 
 PNG = bytes.fromhex("89504E470D0A1A0A") + b"rest"
 JPEG = bytes.fromhex("FFD8FFE0") + b"rest"
@@ -55,9 +56,23 @@ def test_store_inventory_and_safe_keys(spark):
     inv = {r.object_key: (r.estate_id, r.slot, r.valid) for r in gallery.store_inventory(objects).collect()}
     assert inv == {"HN1/0.png": ("HN1", 0, True), "HN1 /2.png": ("HN1 ", 2, True),
                    "tmp/upload-1.part": (None, None, False), "HN1/3.png": (None, None, False)}
-    keys = spark.createDataFrame([("../x",), ("a/b",), ("HN5 ",), ("..",)], "id string").select(
-        gallery.object_key(F.col("id"), F.lit(1)).alias("k")).collect()
-    assert [r.k for r in keys] == [".._x/1.png", "a_b/1.png", "HN5 /1.png", "_../1.png"]
+
+
+def test_keys_keep_ids_exact_and_stay_inside_the_store(spark):
+    ids = ["a/b", "a_b", "HN5 ", "...", "a/..b", "../x", "..", "/etc", "a/../../x", ".._x"]
+    rows = spark.createDataFrame([(i,) for i in ids], "id string").select("id", gallery.object_key(F.col("id"), F.lit(1)).alias("k"))
+    keys = {r.id: r.k for r in rows.collect()}
+    replaced = ["../x", "..", "/etc", "a/../../x"]
+    assert {i: k for i, k in keys.items() if i not in replaced} == {i: f"{i}/1.png" for i in ids if i not in replaced}
+    assert all(".." not in keys[i].split("/") and not keys[i].startswith("/") for i in replaced)
+    assert len(set(keys.values())) == len(ids)
+
+
+def test_repairs_reach_the_given_store(spark, odd, tmp_dir):
+    store = gallery.GalleryStore(tmp_dir)
+    redone = gallery_jobs.gallery_repair_backfill(spark, odd, store).collect()
+    held = {(r.estate_id, r.slot): r.url for r in store.objects(spark).collect()}
+    assert redone and held == {(r.estate_id, r.slot): r.url for r in redone}
 
 
 def test_skip_and_repair(spark):
