@@ -18,10 +18,11 @@ from ..schemas import LISTING_FIELDS
 from ..session import read_table, run_folder
 from ..sinks import files
 from ..sinks.transport import FileTransport
-from ..sources.fetching import stored_answers
+from ..sources.fetching import replayed_answers, stored_answers
 from ..sources.listing_files import read_listings_json
 from . import common
 from .live_crawl import SITE_BASE_URL, crawl_from_seeds, write_crawl
+from .resumable_crawl import ResumableCrawl
 
 _CRAWLS: dict[tuple, str] = {}
 
@@ -119,3 +120,17 @@ def live_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     web = read_table(spark, data_dir, "crawled_pages")
     seeds = web.where((F.col("kind") == "index") & F.col("url").rlike(crawl.SEED_URL_PATTERN)).select("url")
     return crawl_from_seeds(seeds, partial(stored_answers, fetch_log=web), run_folder(spark, "live-crawl"))
+
+
+def resumable_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl from the seed addresses, stop after the first requests, and go on from what was stored.
+
+    The stored fetch log answers for the web, each request with the next of its answers.
+    """
+    web = read_table(spark, data_dir, "crawled_pages")
+    seeds = web.where((F.col("kind") == "index") & F.col("url").rlike(crawl.SEED_URL_PATTERN)).select("url")
+    folder, fetch = run_folder(spark, "resumable-crawl"), partial(replayed_answers, fetch_log=web)
+    ResumableCrawl(spark, folder, fetch, first_wait=0.1).run(seeds, most_rounds=1)
+    resumed = ResumableCrawl(spark, folder, fetch, first_wait=0.1)
+    resumed.run(seeds)
+    return resumed.summary()

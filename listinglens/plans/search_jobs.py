@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..operators import index as index_ops, search
+from ..operators import compressed, field_weights, growing_cells, index as index_ops, search
 from ..session import read_table, run_folder
 from . import common
 
@@ -92,3 +92,47 @@ def search_growing_index(spark: SparkSession, data_dir: str, batches: int = 4, k
     hits = spark.read.parquet(f"{folder}/hits").drop("span")
     return hits.join(search.count_arrived(arriving, probes), "probe_id").select(
         "probe_id", "rank", "object_id", "estate_id", "certainty", "indexed")
+
+
+def grown_cells(spark: SparkSession, data_dir: str, batches: int = 10) -> growing_cells.GrowingCells:
+    """Cells of the whole index, appended in ``batches`` in order of object_id."""
+    cells = growing_cells.GrowingCells(run_folder(spark, "growing-cells"))
+    objects = search.searchable_objects(common.index(spark, data_dir))
+    shares = [i / batches for i in range(1, batches)]
+    cuts = sorted(set(objects.agg(F.percentile_approx("object_id", shares)).first()[0] or []))
+    for number, (low, high) in enumerate(zip([None, *cuts], [*cuts, None])):
+        arriving = objects if low is None else objects.where(F.col("object_id") > low)
+        cells.append(arriving if high is None else arriving.where(F.col("object_id") <= high), number)
+    return cells
+
+
+def grow_vector_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cell of every object after the index has grown batch by batch."""
+    return grown_cells(spark, data_dir).members(spark).select("object_id", "cell_id")
+
+
+def compress_index_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short codes of all index vectors, stored with the index, and the vectors they stand for."""
+    # Folders starting with '_' are not index data.
+    folder = f"{common.index_version(spark, data_dir)}/_codes"
+    compressed.write_codes(common.index(spark, data_dir), folder)
+    return compressed.read_codes(spark, folder)
+
+
+def field_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What users picked, and how similar each field of each hit shown was to their picture."""
+    return field_weights.choices(common.top_k_hits(spark, data_dir), common.selections(spark, data_dir),
+                                 common.probes(spark, data_dir), read_table(spark, data_dir, "vector_outputs"))
+
+
+def learn_field_weights(spark: SparkSession, data_dir: str, comparison_path: str | None = None) -> DataFrame:
+    """Weight of each embedded field by users' picks.
+
+    A comparison with equal weights on held-out picks is kept in ``comparison_path``.
+    The search itself goes on with equal weights.
+    """
+    rows = field_choices(spark, data_dir)
+    weights, picks = field_weights.learn_weights(rows)
+    field_weights.compare_weights(rows).write.parquet(comparison_path or run_folder(spark, "weight-comparison"))
+    return spark.createDataFrame([(f, float(w), picks) for f, w in zip(field_weights.FIELDS, weights)],
+                                 "field string, weight double, picks long")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 FETCH_SCHEMA = "url string, status int, content binary, error string, fetched_at timestamp"
 
@@ -84,3 +84,24 @@ def stored_answers(urls: DataFrame, fetch_log: DataFrame) -> DataFrame:
         "url", F.when(known, F.col("status")).otherwise(404).cast("int").alias("status"), "content",
         F.when(known, F.col("error")).otherwise("404 Not Found").alias("error"),
         F.coalesce("fetched_at", F.current_timestamp()).alias("fetched_at"))
+
+
+def replayed_answers(urls: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """Answers from a stored fetch log in the order in which they were given.
+
+    ``urls`` holds ``url`` and ``attempt``.  The nth attempt gets the nth fetch of its
+    URL (by ``fetched_at``, then ``page_id``), or the last one if there are fewer, and
+    the ``page_id`` of that fetch.  A URL that the log lacks gets status 404.
+    """
+    asked = urls.select("url", "attempt")
+    order = Window.partitionBy("url").orderBy("fetched_at", "page_id")
+    fetches = fetch_log.join(asked.select("url"), "url", "left_semi").select("url", "page_id", "fetched_at") \
+        .select("url", "page_id", F.row_number().over(order).alias("nth"), F.count("*").over(Window.partitionBy("url")).alias("fetches"))
+    chosen = asked.join(fetches, "url", "left").where(
+        F.col("nth").isNull() | (F.col("nth") == F.least("attempt", "fetches"))).select("url", "page_id")
+    bodies = fetch_log.select("page_id", "status", "content", "error", "fetched_at")
+    known = F.col("page_id").isNotNull()
+    return chosen.join(bodies, "page_id", "left").select(
+        "url", "page_id", F.when(known, F.col("status")).otherwise(404).cast("int").alias("status"), "content",
+        F.when(known, F.col("error")).otherwise("404 Not Found").alias("error"),
+        F.coalesce("fetched_at", F.current_timestamp()).alias("fetched_at"))
