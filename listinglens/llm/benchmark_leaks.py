@@ -5,7 +5,7 @@ edits.  It is cut into one piece more than that budget, so at least one
 piece must occur unchanged in any passage within the budget (pigeonhole).
 An Aho-Corasick automaton finds the pieces in one pass over a text; the
 text around a hit is then compared with the whole item by Myers'
-bit-parallel edit distance.
+bit-parallel edit distance.  Short items have no budget.
 
 Test items go to the tasks in blocks of bounded size, each with a pass
 over the documents, so a long benchmark never has to fit in memory at once.
@@ -73,9 +73,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     ``item_id``, ``distance`` and ``item_chars``, one row for each document
     and item.  White space and case don't count as edits.
 
-    Null and empty documents hold no item.  Items that are null or shorter
-    than 30 characters are too short to tell from chance and are skipped;
-    repeated items are reported under each of their ids.  Rows without a
+    Null and empty documents hold no item, and null or blank items are in no
+    document.  Items under 30 characters count only without any edit, between
+    word boundaries.  Repeated items are reported under each of their ids.  Rows without a
     doc_id are reported with a null one.  Empty tables give an empty result.
     """
     python_ready(docs.sparkSession)
@@ -101,9 +101,9 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text")
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     """Items in blocks of at most ``BLOCK_CHARS`` characters (or one item)."""
     block, size = [], 0
-    for item_id, text in benchmark.where(F.length("text") >= LEAST_CHARS).select("item_id", "text").toLocalIterator():
+    for item_id, text in benchmark.where(F.col("text").isNotNull()).select("item_id", "text").toLocalIterator():
         item = normalised(text)
-        if len(item) < LEAST_CHARS:
+        if not item:
             continue
         if block and size + len(item) > BLOCK_CHARS:
             yield block
@@ -129,7 +129,7 @@ class _Search:
 
         places: dict[str, list[tuple[int, int, int]]] = {}
         self.patterns = [Pattern(item) for _, item in self.items]
-        self.budgets = [int(len(item) * ERROR_SHARE) for _, item in self.items]
+        self.budgets = [int(len(item) * ERROR_SHARE) if len(item) >= LEAST_CHARS else 0 for _, item in self.items]
         for i, (_, item) in enumerate(self.items):
             for offset, piece in pieces(item, self.budgets[i]):
                 places.setdefault(piece, []).append((i, offset, len(piece)))
@@ -148,6 +148,10 @@ class _Search:
         for end, places in self.automaton.iter(text):
             for i, offset, size in places:
                 start = end + 1 - size - offset
+                if self.patterns[i].length < LEAST_CHARS:
+                    if not text[max(0, start - 1):start].isalnum() and not text[end + 1:end + 2].isalnum():
+                        found[i] = 0
+                    continue
                 budget = self.budgets[i]
                 # Hits within half a budget of each other lie in one window.
                 step = max(1, budget // 2)

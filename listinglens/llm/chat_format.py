@@ -1,8 +1,8 @@
 """Chat records of any known layout as one training text with a loss mask.
 
-Records are JSON objects.  The sorted nested field paths of a record are
-hashed to a fingerprint, which selects a declarative mapping to canonical
-turns (role, text).  The template marks each turn; control strings inside
+Records are JSON objects.  The sorted nested field paths of a record, but for
+those that no mapping uses, are hashed to a fingerprint, which selects a
+declarative mapping to canonical turns (role, text).  The template marks each turn; control strings inside
 texts are escaped so that they can be told from marks and restored.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -64,25 +64,33 @@ def fingerprint(paths) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()[:16]
 
 
-MAPPINGS = {fingerprint(layout.paths): layout for layout in LAYOUTS}
+class Mappings:
+    """Layouts by their fingerprint."""
 
+    def __init__(self, layouts: Iterable[Layout]):
+        self.layouts = {fingerprint(layout.paths): layout for layout in layouts}
+        self.used = {path for layout in self.layouts.values() for path in layout.paths}
 
-def canonical_turns(record: dict) -> list[tuple[str, str]] | None:
-    """Turns of a record, or None if no mapping has its fingerprint."""
-    layout = MAPPINGS.get(fingerprint(field_paths(record)))
-    if layout is None:
-        return None
-    if layout.turns:
-        roles = dict(layout.roles)
-        return [(roles.get(t.get(layout.role), t.get(layout.role) or ""), t.get(layout.text) or "")
-                for t in record[layout.turns]]
-    turns: dict[str, list[str]] = {}
-    for role, name in layout.fixed:
-        if record[name]:
-            turns.setdefault(role, []).append(record[name])
+    def key(self, record: dict) -> str:
+        """Fingerprint of the record's used paths, or of all its paths if none is used."""
+        paths = field_paths(record)
+        return fingerprint(paths & self.used or paths)
+
+    def turns(self, record: dict) -> list[tuple[str, str]] | None:
+        """Canonical turns of a record; None if no mapping fits or a role or text isn't text."""
+        layout = self.layouts.get(self.key(record))
+        if layout is None:
+            return None
+        if layout.turns:
+            found = [(turn.get(layout.role), turn.get(layout.text)) for turn in record[layout.turns] if isinstance(turn, dict)]
         else:
-            turns.setdefault(role, [])
-    return [(role, "\n".join(texts)) for role, texts in turns.items()]
+            found = [(role, record[name]) for role, name in layout.fixed]
+        if not all(isinstance(part, str | None) for turn in found for part in turn):
+            return None
+        if layout.turns:
+            roles = dict(layout.roles)
+            return [(roles.get(role, role or ""), text or "") for role, text in found]
+        return [(role, "\n".join(text for other, text in found if other == role and text)) for role in dict(found)]
 
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
@@ -122,29 +130,30 @@ def read_back(formatted: str) -> list[tuple[str, str]]:
     return [(json.loads(f'"{unescape(role)}"'), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
-def format_records(records: DataFrame, id_col: str, record_col: str) -> DataFrame:
-    """Format JSON chat records.
+def format_records(records: DataFrame, id_col: str, record_col: str, layouts: Iterable[Layout] = LAYOUTS) -> DataFrame:
+    """Format JSON chat records of the given ``layouts``, whatever other fields they have.
 
     Returns one row per record: the id, ``layout`` (fingerprint),
     ``formatted`` and ``loss_mask`` (array of start and end).  Null texts
-    are empty ones.  Records that are null, not JSON or of an unknown layout
-    have a null ``formatted`` and an empty mask; the fingerprint shows which
+    are empty ones.  Records that are null, not JSON, nested too deeply to read or of
+    an unknown layout, and those with a role or text that isn't text, have a null ``formatted`` and an empty mask; the fingerprint shows which
     mapping is missing.  An empty table gives an empty result.
     """
     python_ready(records.sparkSession)
-    kind = dict(records.dtypes)[id_col]
+    kind, mappings = dict(records.dtypes)[id_col], Mappings(layouts)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for key, text in zip(batch["id"], batch["record"]):
+                layout = turns = None
                 try:
                     record = json.loads(text) if text else None
-                except ValueError:
-                    record = None
-                turns = canonical_turns(record) if isinstance(record, dict) else None
+                    if isinstance(record, dict):
+                        layout, turns = mappings.key(record), mappings.turns(record)
+                except (ValueError, RecursionError):
+                    pass
                 formatted, mask = format_turns(turns) if turns is not None else (None, [])
-                layout = fingerprint(field_paths(record)) if isinstance(record, dict) else None
                 rows.append((key, layout, formatted, [{"start": a, "end": b} for a, b in mask]))
             yield pd.DataFrame(rows, columns=["id", "layout", "formatted", "loss_mask"])
 

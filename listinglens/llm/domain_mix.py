@@ -10,6 +10,7 @@ document's rate follows from its own posterior and that history.
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -92,7 +93,8 @@ def fit_rates(members: DataFrame, targets: list[float], least: float = 0.0) -> D
     ``targets`` are token totals by domain.  Rates minimise the squared gaps
     between expected and target totals, each over the domain's own total.
     In the metric of document lengths the curvature of this sum is at most
-    1, so full gradient steps converge.
+    1, so full gradient steps converge.  They end when every domain is within 0.1 % of
+    its own target, however small, or with a warning.
     """
     k = len(targets)
     totals = lambda rate: [F.coalesce(F.sum(rate * F.col("tokens") * F.col(f"p{i}")), F.lit(0.0)) for i in range(k)]
@@ -102,9 +104,13 @@ def fit_rates(members: DataFrame, targets: list[float], least: float = 0.0) -> D
         now = list(members.agg(*totals(_rate(history, k, least))).first()) if history else \
             [n * max(1.0, least) for n in natural]
         gaps = [t - n for t, n in zip(targets, now)]
-        if max(map(abs, gaps)) <= TOLERANCE * max(1.0, sum(targets)):
+        # A domain without any tokens can't be raised.
+        missed = [abs(g) > TOLERANCE * max(1.0, t) for g, t, n in zip(gaps, targets, natural) if n]
+        if not any(missed):
             break
         history.append([g / n if n else 0.0 for g, n in zip(gaps, natural)])
+    else:
+        warnings.warn(f"{sum(missed)} domains miss their targets after {ROUNDS} rounds")
     return members.withColumn("rate", _rate(history, k, least))
 
 
