@@ -63,7 +63,12 @@ class QualityModel:
         if not bags:
             return np.empty(0)
         owner = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
-        return _forward((np.vstack(bags) - self.mean) / self.scale, owner, len(bags), self.weights)["score"]
+        return _forward(_scaled(np.vstack(bags), self.mean, self.scale), owner, len(bags), self.weights)["score"]
+
+
+def _scaled(features: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Features in standard units; outliers count as far out, in training and scoring alike."""
+    return np.clip((features - mean) / scale, -8, 8)
 
 
 def _forward(x: np.ndarray, owner: np.ndarray, n: int, w: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
@@ -82,7 +87,7 @@ def fit_quality(bags: list[np.ndarray], labels: np.ndarray, steps: int = STEPS)
     """Fit the attention model by gradient steps (Adam) on the log loss."""
     x, owner, n = np.vstack(bags), np.repeat(np.arange(len(bags)), [len(b) for b in bags]), len(bags)
     mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-3
-    x = np.clip((x - mean) / scale, -8, 8)
+    x = _scaled(x, mean, scale)
     rng, d = np.random.default_rng(5), x.shape[1]
     w = {"seen": rng.normal(0, 0.3, (d, HIDDEN)), "gate": rng.normal(0, 0.3, (d, HIDDEN)),
          "attend": rng.normal(0, 0.3, HIDDEN), "mix": rng.normal(0, 0.3, (d, HIDDEN)), "shift": np.zeros(HIDDEN),

@@ -17,8 +17,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int,
         .select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("label")) \
         .orderBy(F.xxhash64("_id"), "_id").limit(limit)
     # A pair of numbers for each of at most `limit` documents: small enough for every task.
-    return docs.join(F.broadcast(chosen), docs[id_col] == chosen["_id"]).select(
-        F.col("_id").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), "label")
+    texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    return texts.join(F.broadcast(chosen), "_id").select(F.col("_id").alias("doc_id"), "text", "label")
 
 
 def fold(id_col: str, parts: int) -> Column:
