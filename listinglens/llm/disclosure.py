@@ -34,6 +34,9 @@ EMAIL = rf"(?:(?<!{_MAIL})|\G){_MAIL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
+# Digits of IP addresses, cards and phone numbers belong to their entity; they aren't terms that reveal it.
+NUMBERS = (r"\+[0-9](?:[ ().-]*+[0-9]){7,}+|(?<![\p{L}\p{N}])[0-9](?:[ -]?[0-9]){15,18}+(?![\p{L}\p{N}])"
+           r"|(?<![\p{L}\p{N}.])[0-9]++(?:\.[0-9]++){3}(?![\p{L}\p{N}])")
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 KINDS = ("email", "ip", "card", "phone", "term")
 
@@ -86,14 +89,15 @@ def base_spans(text: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    """Runs of letters and digits outside e-mail addresses, lower-cased."""
+    """Runs of letters and digits outside addresses and long numbers, lower-cased."""
     open_text = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, EMAIL, " ")).otherwise(text)
+    open_text = F.when(open_text.rlike(NUMBERS), F.regexp_replace(open_text, NUMBERS, " ")).otherwise(open_text)
     return F.split(F.lower(open_text), r"[^\p{L}\p{N}]+")
 
 
 def _terms(words: Column) -> Column:
-    """Distinct words of letters only."""
-    return F.filter(F.array_distinct(words), lambda w: w.rlike(r"^\p{L}{3,}$"))
+    """Distinct words, short ones and those with digits too: names and numbers of people can be either."""
+    return F.filter(F.array_distinct(words), lambda w: w != "")
 
 
 def _entity_documents(found: DataFrame) -> DataFrame:
