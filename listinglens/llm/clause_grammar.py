@@ -36,11 +36,21 @@ REPORTED = {("start", REPORT): ("reported", 1.0), ("reported", INSULT): ("report
             ("reported", THREAT): ("reported", 0.4)}
 GRAMMAR = (TARGETED, THREATENED, NEGATED, REPORTED)
 
-CLAUSE_END = re.compile(r"[.!?;:\n]+")
+# A colon doesn't end a clause: reported speech follows it.
+CLAUSE_END = re.compile(r"[.!?;\n]+")
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
+# "du" is German for "you", but French for "of the": beside these words it is French.
+AMBIGUOUS, FRENCH = "du", frozenset("le la les des et est un une que qui dans pour".split())
 THREAT_WEIGHT = 1.0
 
 
+def clauses(text: str) -> list[list[str]]:
+    """Lower-cased words of every clause, without words that only look like symbols."""
+    found = [WORD.findall(clause) for clause in CLAUSE_END.split(text.lower().replace("\u2019", "'"))]
+    return [[w for w in words if w != AMBIGUOUS] if AMBIGUOUS in words and not FRENCH.isdisjoint(words) else words
+            for words in found]
+
+
 def clause_weight(symbols: list[tuple[str, float]]) -> float:
     """Total weight of a clause given as (symbol, weight) pairs."""
     states = ["start"] * len(GRAMMAR)

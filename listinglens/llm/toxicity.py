@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from .clause_grammar import CLAUSE_END, INSULT, INSULTS, OTHER, SYMBOLS, WORD, clause_weight
+from .clause_grammar import INSULT, INSULTS, OTHER, SYMBOLS, WORD, clause_weight, clauses
 from .logistic import fit_logistic, sigmoid
 from .samples import labelled_sample
 from .tables import python_ready, stored
@@ -54,8 +54,8 @@ class ToxicityModel:
     def features(self, text: str) -> tuple[float, float]:
         """Summed and greatest clause weight, on a log scale."""
         total = most = 0.0
-        for clause in CLAUSE_END.split((text or "").lower()):
-            symbols = [s for s in map(self.symbol, WORD.findall(clause)) if s[0] is not OTHER]
+        for words in clauses(text or ""):
+            symbols = [s for s in map(self.symbol, words) if s[0] is not OTHER]
             if symbols:
                 weight = clause_weight(symbols)
                 total, most = total + weight, max(most, weight)
