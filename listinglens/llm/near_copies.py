@@ -9,7 +9,7 @@ Jaccard similarity of at least 0.75.  The steps:
    every bucket with a chance of about 2 in 100,000.
 3. Link each text to the most central text of its buckets.  This joins
    most of a group at a cost that is linear in its size, however large.
-4. Families of texts whose buckets still hold several components are
+4. Other pairs that share a bucket and are still in different components are
    compared in blocks of bounded size.  Inside a task, sketches rule out
    pairs by likelihood and the full sets confirm the rest; only links
    leave the task, never all pairs.
@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from .links import components
+from ..operators.components import connected_components
 from .set_sketch import hash_parameters, likely_similarity, sketch
 from .shingles import shingle_sets
 from .tables import python_ready, stored
@@ -57,7 +57,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         classes, (sketched.set_key == classes.set_key) & (sketched.doc_id == classes.rep))
         .select("rep", "bands").dropDuplicates(["rep"])), "buckets")
     links = _links(source, members)
-    joined = components(links).select(F.col("node").alias("rep"), "component")
+    joined = connected_components(links).select(F.col("node").alias("rep"), "component")
     placed = classes.join(joined, "rep", "left").select("set_key", F.coalesce("component", "rep").alias("found"))
     return sketched.join(placed, "set_key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("found")).otherwise(F.col("doc_id")).alias("component_id")) \
@@ -114,26 +114,46 @@ def _links(source: DataFrame, members: DataFrame) -> DataFrame:
     first = stored(near_hub.select("rep", "hub", "left_set.*", F.col("right_set.shingles").alias("other"),
                                    F.col("right_set.registers").alias("other_registers"))
                    .mapInPandas(_confirmed, "a long, b long"), "links")
-    parts = components(first).select(F.col("node").alias("rep"), "component")
-    split = members.join(parts, "rep", "left").select("bucket", "rep", F.coalesce("component", "rep").alias("component"))
-    still_open = split.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    # Families: texts connected by open buckets, whether similar or not.
-    kin = stored(split.join(still_open, "bucket").join(central, "bucket").select("rep", "hub", "component"), "kin")
-    families = components(kin.select(F.col("rep").alias("a"), F.col("hub").alias("b"))) \
-        .select(F.col("node").alias("rep"), F.col("component").alias("family"))
-    named = stored(kin.groupBy("rep").agg(F.min("component").alias("component")).join(families, "rep"), "families")
-    rest = _in_blocks(named, sets).groupBy("family", "left_block", "right_block").applyInPandas(_block_links, "a long, b long")
+    parts = connected_components(first).select(F.col("node").alias("rep"), "component")
+    # Every text was compared with the hubs of its buckets, so only pairs of other texts are open.
+    others = members.join(central, "bucket").where("rep <> hub").join(parts, "rep", "left") \
+        .select("bucket", "rep", F.coalesce("component", "rep").alias("component"))
+    still_open = others.groupBy("bucket").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi"), F.min("rep").alias("first")).where("lo < hi")
+    kin = stored(others.join(still_open, "bucket").select("bucket", "rep", "component", "first"), "kin")
+    rest = _in_blocks(stored(_pools(kin), "pools"), sets).groupBy("pool", "left_block", "right_block") \
+        .applyInPandas(_block_links, "a long, b long")
     return first.unionByName(stored(rest, "block-links"))
 
 
-def _in_blocks(named: DataFrame, sets: DataFrame) -> DataFrame:
-    """Rows of each family dealt to every pair of blocks that its own block takes part in."""
-    blocks = named.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_blocks"))
+def _pools(kin: DataFrame) -> DataFrame:
+    """``pool``, ``rep``, ``component``: sets of texts that hold every pair sharing an open bucket.
+
+    A family is all texts that open buckets connect, similar or not.  Small
+    families are one pool, so that each text moves once.  Boilerplate can
+    connect any number of texts; there, every bucket is a pool, and a text
+    moves once for each of its buckets instead of once for every block.
+    """
+    families = connected_components(kin.select(F.col("rep").alias("a"), F.col("first").alias("b"))) \
+        .select(F.col("node").alias("rep"), F.col("component").alias("family"))
+    placed = kin.join(families, "rep")
+    moves = lambda size: F.col(size) * F.ceil(F.col(size) / BLOCK)
+    whole = placed.select("family", "rep").distinct().groupBy("family").agg(F.count("*").alias("texts"))
+    split = placed.groupBy("family", "bucket").agg(F.count("*").alias("texts")) \
+        .groupBy("family").agg(F.sum(moves("texts")).alias("by_bucket"))
+    choice = whole.join(split, "family").select("family", (moves("texts") <= F.col("by_bucket")).alias("together"))
+    return placed.join(choice, "family").select(
+        F.when(F.col("together"), F.xxhash64("family")).otherwise(F.col("bucket")).alias("pool"), "rep", "component").distinct()
+
+
+def _in_blocks(pools: DataFrame, sets: DataFrame) -> DataFrame:
+    """Rows of each pool dealt to every pair of blocks that its own block takes part in."""
+    blocks = pools.groupBy("pool").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_blocks"))
     own = F.pmod(F.xxhash64("rep"), F.col("n_blocks")).cast("int")
-    return named.join(blocks, "family").withColumn("block", own) \
+    return pools.join(blocks, "pool").withColumn("block", own) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))) \
         .join(sets, "rep").select(
-            "family", F.least("block", "other").alias("left_block"), F.greatest("block", "other").alias("right_block"),
+            "pool", F.least("block", "other").alias("left_block"), F.greatest("block", "other").alias("right_block"),
             "block", "rep", "component", "set.shingles", "set.registers")
 
 

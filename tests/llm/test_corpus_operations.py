@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from listinglens.llm import (benchmark_leaks, chat_format, disclosure, domain_mix, exact_copies, hash_tree, jobs,
-                             license_scan, links, near_copies, quality, set_sketch, shingles, toxicity)
+                             license_scan, near_copies, quality, set_sketch, shingles, toxicity)
+from listinglens.operators.components import connected_components
 
 WORDS = [a + b + c for a in ("ba", "ke", "li", "mo", "nu") for b in ("ra", "te", "si", "vo") for c in ("n", "m", "s", "")]
 EXTRA = "doc_id long, text string, score double, kept boolean, family string"
@@ -82,6 +83,17 @@ def test_near_copies_match_brute_force(spark):
     assert 12 < len(set(found.values())) < len(texts)
 
 
+@pytest.mark.parametrize("block", [6, 400])
+def test_near_copies_among_pages_with_one_header(spark, monkeypatch, block):
+    monkeypatch.setattr(near_copies, "BLOCK", block)
+    header = prose(1, 150)
+    texts = {i: f"{header} {prose(1000 + i // 2 if i < 40 else 2000 + i, 50 + i % 3)}" for i in range(160)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_copies.near_copies(docs).collect()}
+    assert found == brute_components(texts)
+    assert 100 < len(set(found.values())) < len(texts)
+
+
 def test_near_copies_odd_rows(odd_docs, no_docs):
     rows = near_copies.near_copies(odd_docs).collect()
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows}
@@ -97,7 +109,7 @@ def test_near_copies_odd_rows(odd_docs, no_docs):
 
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
-    found = {r["node"]: r["component"] for r in links.components(edges).collect()}
+    found = {r["node"]: r["component"] for r in connected_components(edges).collect()}
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100}
 
 
