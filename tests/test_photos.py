@@ -115,3 +115,13 @@ def test_components_equal_a_search(spark, kind):
     rows = [(*e, 1) for e in edges] + [(None, edges[0][0], 1)]
     got = connected_components(spark.createDataFrame(rows, f"a {kind}, b {kind}, u int")).collect()
     assert len(got) == len(expected) and {r.node: r.component for r in got} == expected
+
+
+def test_photos_are_told_apart_by_cells_that_differ_from_each_other(spark):
+    # Four neighbouring cells vary most but always alike; the others vary each in its own way.
+    rng = np.random.default_rng(6)
+    cells = rng.uniform(80, 170, (300, 64))
+    cells[:, 8:12] = rng.uniform(0, 250, (300, 1))
+    classes = spark.createDataFrame([(i, c.tolist()) for i, c in enumerate(cells)], "rep long, cells array<double>")
+    chosen = photos._telling_cells(classes)
+    assert len(set(chosen)) == photos.COMPARED_CELLS and len(set(chosen) & {8, 9, 10, 11}) == 1
