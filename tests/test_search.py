@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,3 +155,28 @@ def test_near_duplicates_match_brute_force(spark, sf_index):
     for r in sorted(search.near_duplicate_listings(sf_index).collect(), key=lambda r: (r.estate_id, r.rank)):
         got.setdefault(r.estate_id, []).append(r.neighbour_id)
     assert got == expected
+
+
+def _made_up_block(objects, probes):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(objects, 24)).astype(np.float32)
+    vectors[-objects // 10:] = vectors[:objects // 10]  # repeated vectors tie
+    block = pd.DataFrame({"object_id": np.arange(objects)[::-1], "estate_id": [f"HN{i % 9000}" for i in range(objects)],
+                          "vector": list(vectors)})
+    return block, pd.DataFrame({"probe_id": np.arange(probes), "estate_id": block["estate_id"][:probes],
+                                "vector": list(vectors[:probes])})
+
+
+def test_few_pairs_are_scored_exactly(monkeypatch):
+    block, probes = _made_up_block(20_000, 50)
+    scored, exact = [], search._certainties_of
+    monkeypatch.setattr(search, "_certainties_of", lambda p, o, r, c: scored.append(len(r)) or exact(p, o, r, c))
+    found = search._top_pairs(block, probes, 10, 0.6, exclude_same_estate=True)
+    assert sum(scored) < 0.02 * 20_000 * 50
+    o = np.vstack(block["vector"]).astype(float)
+    o /= np.linalg.norm(o, axis=1)[:, None]
+    for probe, hits in found.groupby("probe_id"):
+        rows = block[["object_id", "estate_id"]].assign(certainty=((1 + o @ o[probe]) / 2).round(12))
+        rows = rows[(rows["estate_id"] != probes["estate_id"][probe]) & (rows["certainty"] >= 0.6)]
+        best = rows.sort_values(["certainty", "estate_id", "object_id"], ascending=[False, True, True])[:10]
+        assert hits["object_id"].tolist() == best["object_id"].tolist()
