@@ -8,6 +8,7 @@ from listinglens.functions.positions import number_rows
 from listinglens.operators import publishing
 from listinglens.schemas import LISTING
 from listinglens.sinks import files
+from listinglens.sinks.picture_files import write_picture_files
 from listinglens.sources.listing_files import read_listings_json
 
 # Made-up listings for the round trips: quotes, commas, newlines, outer spaces and Vietnamese text.
@@ -80,3 +81,14 @@ def test_published_value_decodes_to_listing(spark):
     assert ids == sorted(ids)
     first = json.loads(bytes(msgs.orderBy("seq").first().value).decode("utf-8"))
     assert list(first) == ["title", "price", "image_urls", "property_info", "description", "id"]
+
+
+def test_workers_get_few_pictures_at_once(spark, tmp_dir):
+    @F.pandas_udf("binary")
+    def batch_size(names):
+        return names.map(lambda _: str(len(names)).encode())
+
+    rows = spark.range(1000).coalesce(1).select(F.col("id").cast("string").alias("file_name"))
+    assert write_picture_files(rows.withColumn("content", batch_size("file_name")), f"{tmp_dir}/pictures") == 1000
+    sizes = {int(p.read_bytes()) for p in __import__("pathlib").Path(f"{tmp_dir}/pictures").glob("[0-9]*")}
+    assert max(sizes) <= 256
