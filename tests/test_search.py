@@ -1,6 +1,7 @@
 """Vectors, exact search and its laws, checked against brute force."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -180,3 +181,12 @@ def test_few_pairs_are_scored_exactly(monkeypatch):
         rows = rows[(rows["estate_id"] != probes["estate_id"][probe]) & (rows["certainty"] >= 0.6)]
         best = rows.sort_values(["certainty", "estate_id", "object_id"], ascending=[False, True, True])[:10]
         assert hits["object_id"].tolist() == best["object_id"].tolist()
+
+
+def test_scoring_a_full_block_takes_little_memory():
+    block, probes = _made_up_block(search.OBJECTS_PER_BLOCK, 512)
+    tracemalloc.start()
+    search._top_pairs(block, probes, 10, 0.6, exclude_same_estate=False)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80e6
