@@ -1,7 +1,7 @@
 """Physical plans: Python only where it must run, and no cross products."""
 
 from listinglens.operators import crawl, messages, search
-from listinglens.plans import common, feed_jobs, gallery_jobs
+from listinglens.plans import common, crawl_jobs, feed_jobs, gallery_jobs
 from listinglens.session import read_table
 
 
@@ -37,3 +37,8 @@ def test_picture_bodies_stay_out_of_shuffles_that_do_not_return_them(spark, sf00
         carried = [line for line in _plan(job(spark, sf001)).splitlines()
                    if "max_by" in line and "content" in line]
         assert not carried, job.__name__
+
+
+def test_listings_come_from_pages_parsed_once(spark, sf001):
+    for job in (crawl_jobs.assemble_listings, crawl_jobs.extract_links, crawl_jobs.extract_detail_fields):
+        assert "EvalPython" not in _plan(job(spark, sf001)), job.__name__
