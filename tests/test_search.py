@@ -190,3 +190,12 @@ def test_scoring_a_full_block_takes_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 80e6
+
+
+def test_the_nearest_centre_is_found_without_scoring_most(monkeypatch):
+    centres, objects = _made_up_block(5_000, 200)
+    scored, exact = [], search._certainties_of
+    monkeypatch.setattr(search, "_certainties_of", lambda p, o, r, c: scored.append(len(r)) or exact(p, o, r, c))
+    found = search._top_pairs(centres, objects, 1, 0.0, exclude_same_estate=False)
+    assert sum(scored) < 0.05 * 5_000 * 200
+    assert len(found) == 200 and np.allclose(found["certainty"], 1.0)
