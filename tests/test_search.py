@@ -199,3 +199,14 @@ def test_the_nearest_centre_is_found_without_scoring_most(monkeypatch):
     found = search._top_pairs(centres, objects, 1, 0.0, exclude_same_estate=False)
     assert sum(scored) < 0.05 * 5_000 * 200
     assert len(found) == 200 and np.allclose(found["certainty"], 1.0)
+
+
+def test_searching_as_of_a_time_takes_little_memory():
+    block, probes = _made_up_block(search.OBJECTS_PER_BLOCK, 512)
+    block, probes = block.assign(published_at=block["object_id"]), probes.assign(submitted_at=25_000)
+    tracemalloc.start()
+    found = search._top_pairs(block, probes, 10, 0.6, exclude_same_estate=False, as_of=True)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80e6
+    assert len(found) == 5120 and found["object_id"].max() <= 25_000
