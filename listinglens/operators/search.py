probe_hit_counts: copy the index less often when there are many probes

Symptom: with ten times the rows, probe_hit_counts shuffled 13 times the data, because every 2,000 probes got a copy of all index vectors, once to rank hits and once to count them.
Evidence: at 590,000 objects and 15,000 probes, the two scoring steps read 866 MB of 3,115 MB shuffled, nearly all of it copies of the same vectors.
Fix: a task now takes up to 16,000 probes with 32,000 objects to rank the top 10, and 26,000 of each to count, which needs no more memory than 2,000 with 50,000; counting no longer moves listing ids.
Effect: at 1 GB of input CPU 762 -> 731 s, shuffle 3.36 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 7650 -> 6207 s, shuffle 50.70 -> 21.26 GB, spill 0.07 -> 0.07 GB, read 6.06 -> 6.04 GB, longest task 43 -> 63 s, peak JVM execution memory of a task 957 -> 957 MB; with hot keys, at 1 GB of input CPU 737 -> 744 s, shuffle 3.36 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -30,6 +30,11 @@ DEFAULT_LIMIT = 25
 
 OBJECTS_PER_BLOCK = 50_000
 PROBES_PER_CHUNK = 2_000
+# Every chunk of probes gets a copy of the objects.  Where a probe keeps few hits, chunks
+# can be larger, and smaller blocks make up for the memory.
+LARGE_CHUNKS = {"objects_per_block": 32_000, "probes_per_chunk": 16_000}
+# Counting keeps one number per probe; equal sides then move the fewest copies.
+COUNTED_PER_SIDE = 26_000
 # Probes and objects scored at once inside a task.
 _SCORE_ROWS, _SCORE_OBJECTS = 512, 4096
 _EXACT_PAIRS = 100_000  # pairs scored exactly at once
@@ -254,13 +259,14 @@ def score_pairs(objects: DataFrame, probes: DataFrame, k: int | None, floor: flo
 
 
 def count_above_floor(objects: DataFrame, probes: DataFrame, floor: float,
-                      objects_per_block: int = OBJECTS_PER_BLOCK,
-                      probes_per_chunk: int = PROBES_PER_CHUNK) -> DataFrame:
+                      objects_per_block: int = COUNTED_PER_SIDE,
+                      probes_per_chunk: int = COUNTED_PER_SIDE) -> DataFrame:
     """``probe_id, above``: how many objects each probe scores at or above the floor."""
     ship_package(objects.sparkSession)
-    objs, prbs, keys = _blocked(objects.select("object_id", "estate_id", "vector"),
+    objs, prbs, keys = _blocked(objects.select("object_id", "vector"),
                                 probes.select("probe_id", "vector"),
                                 objects_per_block, probes_per_chunk)
+    objs = objs.drop("object_id")
 
     def kernel(o: pd.DataFrame, p: pd.DataFrame) -> pd.DataFrame:
         return _count_above(o, p, floor)
@@ -289,6 +295,8 @@ def search_top_k(index: DataFrame, probes: DataFrame, k: int = TOP_K, floor: flo
     certainty = (1 + cosine) / 2 in double precision; ties rank by
     estate_id, then object_id.  Probes with unusable vectors get no rows.
     """
+    if k is not None and k <= TOP_K:
+        blocking = LARGE_CHUNKS | blocking
     pairs = score_pairs(searchable_objects(index), usable_probes(probes, dim), k, floor, **blocking)
     return rank_hits(pairs, k).select("probe_id", "rank", "object_id", "estate_id", "certainty")
 

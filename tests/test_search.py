@@ -192,6 +192,37 @@ def test_scoring_a_full_block_takes_little_memory():
     assert peak < 80e6
 
 
+def test_thousands_of_probes_share_one_copy_of_the_objects(spark, monkeypatch):
+    index = spark.range(40).select(F.col("id").alias("object_id"), F.lit("a").alias("estate_id"),
+                                   F.array(F.lit(1.0), F.col("id") / 10).cast("array<float>").alias("vector"))
+    probes = spark.range(5_000).select(F.col("id").alias("probe_id"), F.expr("array(1f, 0f)").alias("vector"))
+    moved, blocked = [], search._blocked
+    monkeypatch.setattr(search, "_blocked", lambda *args: moved.append(blocked(*args)) or moved[-1])
+    counts = search.probe_hit_counts(probes, index, dim=2).select("verdict", "hits", "above_floor", "best").distinct().collect()
+    assert [objects.count() for objects, _, _ in moved] == [40, 40]
+    assert [tuple(r) for r in counts] == [("ok", 10, 40, 1.0)]
+
+
+def test_large_chunks_take_no_more_memory_than_large_blocks():
+    def peak(score, objects, probes):
+        block, sought = _made_up_block(max(objects, probes), probes)
+        tracemalloc.start()
+        score(block[:objects], sought)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    def top(block, sought):
+        return search._top_pairs(block, sought, search.TOP_K, 0.6, exclude_same_estate=False)
+
+    def count(block, sought):
+        return search._count_above(block, sought, 0.6)
+
+    usual = search.OBJECTS_PER_BLOCK, search.PROBES_PER_CHUNK
+    assert peak(top, *search.LARGE_CHUNKS.values()) <= peak(top, *usual)
+    assert peak(count, search.COUNTED_PER_SIDE, search.COUNTED_PER_SIDE) <= peak(count, *usual)
+
+
 def test_the_nearest_centre_is_found_without_scoring_most(monkeypatch):
     centres, objects = _made_up_block(5_000, 200)
     scored, exact = [], search._certainties_of
