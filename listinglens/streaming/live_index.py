live_listing_index: decode messages and combine vectors only once per read

Symptom: live_listing_index spent most of its time decoding the same messages and combining the same vectors again.
Evidence: the plan held the JSON parsing and the vector mean a second time, inside filters that Spark moves down to the scans; combining 60,274 vectors took 47 CPU seconds.
Fix: messages that are no listings now go when a batch is merged, and an unusable vector merges as none, so neither needs a filter before the joins; the newest message of a listing is found without gathering its texts again.
Effect: at 1 GB of input CPU 1654 -> 1354 s, shuffle 1.94 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 3.60 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 6893 -> 4113 s, shuffle 11.81 -> 9.37 GB, spill 0.14 -> 0.09 GB, read 23.90 -> 23.90 GB, longest task 86 -> 48 s, peak JVM execution memory of a task 873 -> 873 MB; with hot keys, at 1 GB of input CPU 1655 -> 1354 s, shuffle 1.94 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 3.60 GB, longest task 37 -> 17 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -42,14 +42,16 @@ def listing_updates(feed: DataFrame, vector_outputs: DataFrame, downloads: DataF
     """Everything the three streams tell about objects, one row per message, vector or download.
 
     ``downloads`` is the stream of attempts kept by :func:`store_downloads`.  The joins
-    remember ids, vectors and attempts, but neither texts nor pictures.
+    remember ids, vectors and attempts, but neither texts nor pictures.  Messages that are
+    no listings give rows without ``estate_id``, which :meth:`LiveIndex.merge` leaves out.
     """
-    ok = messages.decode_messages(feed).where(F.col("status") == messages.STATUS_OK)
-    known = ok.select(F.col("id").alias("estate_id"), F.col("msg_offset").alias("object_id"))
-    covers = ok.select(F.col("id").alias("estate_id"), F.col("msg_offset").alias("object_id"), cover_url(F.col("image_urls")).alias("url"))
-    listings = ok.select(F.col("id").alias("estate_id"), F.col("msg_offset").alias("object_id"),
-                         F.struct("title", "price", "description", "image_urls").alias("listing"))
-    vectors = embed_listings(vector_outputs, dim).where(F.col("vector").isNotNull()).select("object_id", "vector")
+    # No filters here: Spark would decode messages and combine vectors once more to apply them.
+    decoded = messages.decode_messages(feed)
+    known = decoded.select(F.col("id").alias("estate_id"), F.col("msg_offset").alias("object_id"))
+    covers = decoded.select(F.col("id").alias("estate_id"), F.col("msg_offset").alias("object_id"), cover_url(F.col("image_urls")).alias("url"))
+    listings = decoded.select(F.col("id").alias("estate_id"), F.col("msg_offset").alias("object_id"),
+                              F.struct("title", "price", "description", "image_urls").alias("listing"))
+    vectors = embed_listings(vector_outputs, dim).select("object_id", "vector")
     attempts = downloads.select("url", F.struct("fetched_at", "fetch_id", "format").alias("cover"))
     parts = [listings, known.join(vectors, "object_id"), covers.join(attempts, "url")]
     return parts[0].unionByName(parts[1], allowMissingColumns=True) \
@@ -62,7 +64,7 @@ def merge_parts(rows: DataFrame) -> DataFrame:
     Merging rows again, in any order or grouping, changes nothing.
     """
     objects = rows.groupBy("estate_id", "object_id").agg(*[F.max(part).alias(part) for part in _PARTS[2:]])
-    newest = objects.where(F.col("listing").isNotNull()).groupBy("estate_id").agg(F.max("object_id").alias("newest"))
+    newest = rows.where(F.col("listing").isNotNull()).groupBy("estate_id").agg(F.max("object_id").alias("newest"))
     # Parts of a still newer message are kept until that message is merged.
     return objects.join(newest, "estate_id", "left").where(
         F.col("newest").isNull() | (F.col("object_id") >= F.col("newest"))).select(*_PARTS)
@@ -92,7 +94,7 @@ class LiveIndex:
         spark = updates.sparkSession
         staged = f"{self.path}/staged-{batch_id}"
         if read_if_present(spark, f"{staged}/complete", "id long") is None:
-            new = updates.withColumn("bucket", self._bucket()).persist()
+            new = updates.where(F.col("estate_id").isNotNull()).withColumn("bucket", self._bucket()).persist()
             try:
                 touched = [r.bucket for r in new.select("bucket").distinct().collect()]
                 if not touched:

@@ -71,6 +71,30 @@ def test_any_order_of_arrival_gives_the_batch_index(spark, tmp_dir, backwards, s
         "A": (3, True, True), "B": (2, False, False), "C": (5, True, True), "a": (6, False, False)}
 
 
+def test_vectors_and_most_messages_are_worked_out_once(spark):
+    feed, vectors, downloads = (spark.createDataFrame([], s) for s in (FEED_MESSAGE, VECTORS, live_index.ATTEMPT_SCHEMA))
+    rules = "PropagateEmptyRelation", "ConvertToLocalRelation"
+    spark.conf.set("spark.sql.optimizer.excludedRules", ",".join(f"org.apache.spark.sql.catalyst.optimizer.{r}" for r in rules))
+    try:
+        plan = live_index.listing_updates(feed, vectors, downloads)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.optimizer.excludedRules")
+    filters = [line for line in plan.splitlines() if " Filter " in line]
+    assert "zip_with" in plan and not [line for line in filters if "zip_with" in line]
+    # Only the join on the cover's address looks into messages to leave out those without one.
+    assert len([line for line in filters if "from_json" in line]) == 1
+
+
+def test_parts_of_messages_that_are_no_listings_leave_nothing(spark, tmp_dir):
+    feed = spark.createDataFrame([message(7, "A", "u1"), message(8, "B", None), message(9, None, "u1")], FEED_MESSAGE)
+    vectors = spark.createDataFrame([vector(8, 1.0), vector(9, 1.0), vector(7, float("nan"))], VECTORS)
+    downloads = spark.createDataFrame([("u1", 1, None, "png", None, 0), (None, 2, None, "png", None, 0)], live_index.ATTEMPT_SCHEMA)
+    index = live_index.LiveIndex(tmp_dir, buckets=2)
+    index.merge(live_index.listing_updates(feed, vectors, downloads), 0)
+    assert sorted((r.estate_id, r.object_id, r.vector is not None, r.cover and r.cover.fetch_id) for r in index.rows(spark).collect()) == [
+        ("A", 7, False, 1), ("B", 8, True, None)]
+
+
 def update(estate, number, title=None, values=None):
     listing = (title, None, None, None) if title else None
     return estate, number, listing, values, None
