@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from listinglens.operators import cells, results, search
@@ -31,6 +32,14 @@ def test_cells_fixed_point_and_recall(spark, sf001):
     assert 0.0 <= total.recall <= 1.0
 
 
+def test_members_are_summed_straight_from_arrow():
+    vectors = pa.array([[9.0, 9.0], [1.0, 0.0], [0.0, 1.0], [0.8, 0.6], [0.6, 0.8]], pa.list_(pa.float64()))
+    rows = pa.RecordBatch.from_arrays([vectors], ["vector"])
+    some, none = cells._member_sums(np.eye(3)[:, :2])([rows.slice(1), rows.slice(0, 0)])
+    assert some.to_pydict() == {"cell_id": [0, 1], "n": [2, 2], "s0": [1.8, 0.6], "s1": [0.6, 1.8]}
+    assert none.num_rows == 0 and none.schema.types == some.schema.types
+
+
 def test_results_round_trip(spark, tmp_dir):
     hits = spark.createDataFrame(
         [(1, 2, "b", "$2", bytearray(os.urandom(100))), (1, 1, "a", "$1", None), (2, 1, "c", "3", bytearray(b"x"))],
