@@ -32,6 +32,13 @@ def test_cells_fixed_point_and_recall(spark, sf001):
     assert 0.0 <= total.recall <= 1.0
 
 
+def test_many_equal_points_do_not_hide_the_others(spark):
+    points = spark.range(0, 130, 1, 1).select(F.expr("array(1f, cast(greatest(id - 120, 0) as float))").alias("vector"))
+    assert len(cells.train_cells(points, cells=4)[0]) == 4
+    assert len(cells.train_cells(points.where("vector[1] < 2"), cells=4)[0]) == 2
+    assert len(cells.train_cells(points.where("vector[1] < 3"), cells=4)[0]) == 3
+
+
 def test_members_are_summed_straight_from_arrow():
     vectors = pa.array([[9.0, 9.0], [1.0, 0.0], [0.0, 1.0], [0.8, 0.6], [0.6, 0.8]], pa.list_(pa.float64()))
     rows = pa.RecordBatch.from_arrays([vectors], ["vector"])
